@@ -228,7 +228,7 @@ def video_dates(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataF
 
 
 VIDEO_DATES_SQL = f"""
-SELECT videoid, added_date::DATE AS added_day, epoch_ms(added_date) AS added_ms,
+SELECT videoid, added_date::DATE AS added_day, floor(epoch_us(added_date) / 1000)::BIGINT AS added_ms,
        (DATE '{AS_OF[:10]}' - added_date::DATE)::INT AS age_days,
        CASE WHEN added_date IS NOT NULL THEN added_date > TIMESTAMP '{AS_OF}' - INTERVAL 30 DAY END AS recent
 FROM videos
