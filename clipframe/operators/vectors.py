@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from clipframe.functions import vectors as vf
 from clipframe.operators.engagement import current_ratings, ranked, top_per_group
+from clipframe.session import ensure_checkpoint_dir
 
 WIDTH = 16
 
@@ -127,14 +128,16 @@ class CellIndex:
         n = items.count()
         c = cells or max(1, min(max_cells, int(round(math.sqrt(max(n, 1))))))
         c = max(1, min(c, n))
-        feats = items.select("id", "u", array_to_vector("u").alias("features"))
-        model = KMeans(k=c, seed=seed, maxIter=20, initSteps=2).fit(feats)
+        ensure_checkpoint_dir(items.sparkSession)
+        feats = items.select("id", "u", array_to_vector("u").alias("features")).checkpoint()
+        model = KMeans(k=c, seed=seed, maxIter=10, initSteps=2).fit(feats)
         self.centroids = np.array([np.asarray(x, dtype=float) for x in model.clusterCenters()])
         assigned = model.transform(feats).select("id", "u", F.col("prediction").alias("cell"))
         cent = items.sparkSession.createDataFrame(
             [(i, [float(x) for x in row]) for i, row in enumerate(self.centroids)], "cell int, cu array<double>")
         dist = F.sqrt(sum(((F.get("u", i) - F.get("cu", i)) ** 2 for i in range(1, width)),
                           (F.get("u", 0) - F.get("cu", 0)) ** 2))
+        assigned = assigned.checkpoint()
         with_d = assigned.join(F.broadcast(cent), "cell").withColumn("d", dist)
         radii = {r["cell"]: r["r"] for r in with_d.groupBy("cell").agg(F.max("d").alias("r")).collect()}
         self.radii = np.array([radii.get(i, 0.0) for i in range(len(self.centroids))])
@@ -200,12 +203,16 @@ def cosine_top_k(queries: DataFrame, items: DataFrame, k: int, width: int = WIDT
             out = out.join(exclude.select("qid", "id"), ["qid", "id"], "left_anti")
         return out
 
-    probed = index.cell_bounds(queries, p)
+    # The probe list and the first-round top-k are reused several times
+    # below; reliable checkpoints keep the bound computation and the score
+    # join from being recomputed (and cut their lineage).
+    ensure_checkpoint_dir(queries.sparkSession)
+    probed = index.cell_bounds(queries, p).checkpoint()
     first = keep(index.scores(probed, queries))
     order = [F.col("score").desc(), F.col("id").asc()]
     if not exact:
         return top_per_group(first, ["qid"], order, k)
-    top1 = top_per_group(first, ["qid"], order, k)
+    top1 = top_per_group(first, ["qid"], order, k).checkpoint()
     kth = top1.groupBy("qid").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("s"))
     floors = queries.join(kth, "qid", "left").withColumn(
         "floor", F.when(F.col("n") >= k, F.col("s")).otherwise(F.lit(-2.0)))

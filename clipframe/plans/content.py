@@ -86,6 +86,17 @@ def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return doc.video_documents(t.videos, eng.playback_stats(t.playback_events), eng.rating_totals(t.ratings))
 
 
+def load_video_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nested video documents (stats and ratings as objects, the vector as
+    ``$vector``); written as JSON documents without their null fields."""
+    from clipframe.session import table_path
+
+    docs = _documents(spark, base_dir)
+    (docs.repartition("_id").write.mode("overwrite").option("ignoreNullFields", True)
+     .json(table_path(spark, "video_documents")))
+    return docs
+
+
 def find_documents_by_ratio(spark: SparkSession, base_dir: str, tag: str = "tutorial", ratio: float = 0.75,
                             limit: int = 20) -> DataFrame:
     return doc.find_documents_by_ratio(_documents(spark, base_dir), tag, ratio, limit)
