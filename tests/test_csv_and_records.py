@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,7 +105,7 @@ def test_bulk_export_parses_back(spark, small_dir, tmp_path):
     rows = {r["videoid"]: r for r in videos.collect()}
     cell = r'"(?:[^"\\]|\\.)*"|'
     for r in lines.collect():
-        cells = [m for m in __import__("re").findall(rf"(?:^|,)({cell})", r["line"])]
+        cells = re.findall(rf"(?:^|,)({cell})", r["line"])
         assert len(cells) == 9
         v = rows[r["videoid"]]
         feats = cells[5]
