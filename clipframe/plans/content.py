@@ -129,10 +129,12 @@ def term_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keyword_search(spark: SparkSession, base_dir: str, query: str = "replica data modeling", k: int = 10) -> DataFrame:
+    """BM25 over the keyword index of the catalogue."""
     v = Tables(spark, base_dir).videos
     return srch.bm25_search(v, srch.term_index(v), query, k)
 
 
 def more_like_this(spark: SparkSession, base_dir: str, m: int = 10, k: int = 5) -> DataFrame:
+    """Similar videos for every video, over the keyword index."""
     v = Tables(spark, base_dir).videos
     return srch.more_like_this(v, srch.term_index(v), None, m, k)
