@@ -175,6 +175,13 @@ def first_vote_only(spark: SparkSession, base_dir: str) -> DataFrame:
     return chg.first_vote_only(Tables(spark, base_dir).ratings)
 
 
+FIRST_VOTE_ONLY_SQL = """
+SELECT videoid, userid, rating, rating_date,
+       row_number() OVER (PARTITION BY videoid, userid ORDER BY rating_date, rating DESC) = 1 AS applied
+FROM ratings WHERE rating BETWEEN 1 AND 5
+"""
+
+
 def delete_rating_range(spark: SparkSession, base_dir: str, videos=(), pairs=(), ranges=()) -> DataFrame:
     """Ratings left after deleting whole videos, (videoid, userid) keys and
     [lo, hi) date ranges within a video; with nothing to delete the table

@@ -171,6 +171,25 @@ def valid_staged_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.valid_staged_records(Tables(spark, base_dir).staged_videos)
 
 
+VALID_STAGED_RECORDS_SQL = """
+WITH c AS (
+  SELECT video_id, source, source_rank, collected_at,
+         CASE WHEN video_id IS NULL OR trim(video_id) = '' THEN 'missing_id'
+              WHEN title IS NULL OR trim(title) = '' THEN 'missing_title'
+              WHEN published_at IS NULL
+                OR NOT regexp_matches(published_at,
+                     '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d+)?)?(Z|[+-]\\d{2}:?\\d{2})?$')
+                OR try_cast(replace(replace(published_at, 'T', ' '), 'Z', '') AS TIMESTAMP) IS NULL
+                THEN 'bad_published_at'
+              WHEN (description IS NULL OR trim(description) = '')
+               AND (enhanced_description IS NULL OR trim(enhanced_description) = '') THEN 'missing_description'
+         END AS reason
+  FROM staged_videos
+)
+SELECT video_id, source, source_rank, collected_at, reason IS NULL AS valid, reason FROM c
+"""
+
+
 def build_catalog_from_staged(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate, merge and normalise collector records; writes the videos
     table keyed by videoid and keeps invalid records aside."""

@@ -66,6 +66,20 @@ def assemble_transcripts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.assemble_transcripts(_chosen(spark, base_dir))
 
 
+ASSEMBLE_TRANSCRIPTS_SQL = f"""
+WITH {CHOSEN_CTE},
+s AS (SELECT video_id, list_sort(list_transform(transcript.segments, lambda x, i: {{'start': x.start, 'i': i,
+        'duration': x.duration, 'text': x.text}})) AS segs
+      FROM chosen WHERE transcript.available AND len(transcript.segments) > 0),
+o AS (SELECT video_id, list_transform(segs, lambda x: {{'start': x.start, 'duration': x.duration, 'text': x.text}})
+        AS segments FROM s)
+SELECT video_id, array_to_string(list_transform(segments, lambda x: x.text), ' ') AS text, segments,
+       len(segments)::INT AS segment_count, list_max(list_transform(segments, lambda x: x.start + x.duration))
+       AS end_seconds
+FROM o
+"""
+
+
 def truncate_transcripts(spark: SparkSession, base_dir: str, n: int = 6000) -> DataFrame:
     return tr.truncate_transcripts(Tables(spark, base_dir).staged_videos, n)
 
@@ -74,6 +88,15 @@ def pending_enrichment(spark: SparkSession, base_dir: str, limit: int | None = N
     return tr.pending_enrichment(_chosen(spark, base_dir), limit)
 
 
+PENDING_ENRICHMENT_SQL = f"""
+WITH {CHOSEN_CTE}
+SELECT video_id, len(regexp_extract_all(transcript.text, '[^\\s\\x{{a0}}\\x{{3000}}]+'))::INT AS transcript_words
+FROM chosen
+WHERE transcript.available AND trim(transcript.text) <> ''
+  AND (enhanced_description IS NULL OR trim(enhanced_description) = '')
+"""
+
+
 def enrich_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Descriptions for pending records from the built-in extractive
     generator (a caller passes its own model to the operator)."""
@@ -118,6 +141,16 @@ def user_upload_documents(spark: SparkSession, base_dir: str, cap: int | None =
     return doc.user_upload_documents(t.users, t.videos, cap)
 
 
+USER_UPLOAD_DOCUMENTS_SQL = """
+SELECT u.userid, u.email,
+       coalesce((SELECT list({'videoid': v.videoid, 'name': v.name, 'added_date': v.added_date}
+                             ORDER BY v.added_date DESC NULLS LAST, v.videoid)
+                 FROM videos v WHERE v.userid = u.userid), []) AS uploads,
+       (SELECT count(*) FROM videos v WHERE v.userid = u.userid)::INT AS upload_count
+FROM users u
+"""
+
+
 def videos_as_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return doc.rows_to_json(Tables(spark, base_dir).videos)
 

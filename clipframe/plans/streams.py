@@ -57,5 +57,13 @@ def stream_comment_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_comment_fanout(spark, *_src(spark, base_dir, "comments"))
 
 
+STREAM_COMMENT_FANOUT_SQL = """
+SELECT DISTINCT commentid, videoid, userid, comment, sentiment_score,
+       make_timestamp((('0x' || substring(commentid, 16, 3) || substring(commentid, 10, 4)
+                        || substring(commentid, 1, 8))::BIGINT - 122192928000000000) // 10) AS comment_time
+FROM comments
+"""
+
+
 def stream_staged_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_staged_records(spark, *_src(spark, base_dir, "staged_videos"))

@@ -26,11 +26,11 @@ def canon(v):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(canon(x) for x in v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, canon(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     return v
 
