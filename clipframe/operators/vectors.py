@@ -120,7 +120,7 @@ class CellIndex:
     item's cell."""
 
     def __init__(self, items: DataFrame, width: int, cells: int | None = None, seed: int = 7,
-                 max_cells: int = 4096):
+                 max_cells: int = 4096, train_rows: int = 50_000):
         from pyspark.ml.clustering import KMeans
         from pyspark.ml.functions import array_to_vector
 
@@ -130,7 +130,11 @@ class CellIndex:
         c = max(1, min(c, n))
         ensure_checkpoint_dir(items.sparkSession)
         feats = items.select("id", "u", array_to_vector("u").alias("features")).checkpoint()
-        model = KMeans(k=c, seed=seed, maxIter=10, initSteps=2).fit(feats)
+        # The centroids only steer which cells are visited first; every
+        # bound holds for any centroids, so they are trained on a bounded
+        # sample (a fixed seed keeps reruns identical).
+        train = feats if n <= train_rows else feats.sample(False, min(1.0, 2.0 * train_rows / n), seed)
+        model = KMeans(k=c, seed=seed, maxIter=10, initSteps=2).fit(train)
         self.centroids = np.array([np.asarray(x, dtype=float) for x in model.clusterCenters()])
         assigned = model.transform(feats).select("id", "u", F.col("prediction").alias("cell"))
         cent = items.sparkSession.createDataFrame(
@@ -224,13 +228,40 @@ def cosine_top_k(queries: DataFrame, items: DataFrame, k: int, width: int = WIDT
 def similar_videos(videos: DataFrame, k: int = 5, seeds: DataFrame | None = None, exact: bool = True,
                    width: int = WIDTH, probes: int | None = None) -> DataFrame:
     """For each seed video with a usable vector, the ``k`` most similar
-    other videos by cosine (ties by id)."""
-    items = _unit(ok_vectors(videos), "videoid", "vec", width)
-    queries = items.withColumnRenamed("id", "qid")
+    other videos by cosine (ties by id).
+
+    Copies of one vector are searched once: the index holds distinct unit
+    vectors, each keeping only its ``k + 1`` smallest video ids (no query's
+    top ``k`` can need more of them, counting the query itself).  So even a
+    vector shared by a third of all videos is one index entry, and the fan
+    back out to videos is linear in the number of copies.  Vectors are
+    matched through a 64-bit hash plus an equality check on the vector.
+    """
+    ensure_checkpoint_dir(videos.sparkSession)
+    ok = _unit(ok_vectors(videos), "videoid", "vec", width).withColumn("h", F.xxhash64("u")).checkpoint()
+    members = top_per_group(ok, ["h", "u"], [F.col("id").asc()], k + 1, "_m").select("h", "u", "id")
+    directions = members.groupBy("h", "u").agg(F.min("id").alias("did")).checkpoint()
+
+    def with_direction(df: DataFrame) -> DataFrame:
+        d = directions.select("h", F.col("u").alias("du"), "did")
+        return df.join(d, "h").filter(F.col("u") == F.col("du")).drop("du")
+
+    members = with_direction(members).select("did", F.col("id").alias("vid")).checkpoint()
+    index_items = directions.select(F.col("did").alias("id"), "u")
+    queries = ok
     if seeds is not None:
-        queries = queries.join(seeds.select(F.col("videoid").alias("qid")).distinct(), "qid", "left_semi")
-    top = cosine_top_k(queries, items, k, width, exact=exact, exclude_self=True, probes=probes)
-    return top.select(F.col("qid").alias("videoid"), F.col("id").alias("similar_id"), "score",
+        queries = queries.join(seeds.select(F.col("videoid").alias("id")).distinct(), "id", "left_semi")
+    query_dirs = with_direction(queries).select(F.col("id").alias("qid"), F.col("did").alias("qdid"))
+    order = [F.col("score").desc(), F.col("vid").asc()]
+    # Best k + 1 directions per query direction, expanded to their kept ids.
+    dir_queries = query_dirs.select("qdid").distinct().join(
+        index_items.withColumnRenamed("id", "qdid"), "qdid").withColumnRenamed("qdid", "qid")
+    by_dir = cosine_top_k(dir_queries, index_items, k + 1, width, exact=exact, probes=probes)
+    expanded = by_dir.select(F.col("qid").alias("qdid"), F.col("id").alias("did"), "score").join(members, "did")
+    best = top_per_group(expanded, ["qdid"], order, k + 1, "_r").select("qdid", "vid", "score")
+    per_video = query_dirs.join(best, "qdid")
+    top = top_per_group(per_video.filter(F.col("vid") != F.col("qid")), ["qid"], order, k)
+    return top.select(F.col("qid").alias("videoid"), F.col("vid").alias("similar_id"), "score",
                       F.col("rank").cast("int").alias("rank"))
 
 
