@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipframe.functions.text import tag_set
 from clipframe.functions.vectors import norm, vector_status
 from clipframe.operators.engagement import top_per_group
 
@@ -104,14 +103,18 @@ def key_violations_of(name: str, df: DataFrame, keys: Sequence[str]) -> DataFram
     for k in keys:
         cond = F.col(k).isNull()
         any_null = cond if any_null is None else (any_null | cond)
-    nulls = df.filter(any_null).agg(F.count(F.lit(1)).alias("null_keys"))
+    nulls = df.filter(any_null).select(F.lit(1).alias("null_keys"), F.lit(0).alias("duplicate_keys"),
+                                       F.lit(0).alias("conflicting_keys"))
     complete = df.filter(~any_null)
     versions = complete.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy(*keys).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
-    dup = per_key.filter(F.col("rows") > 1).agg(
-        F.count(F.lit(1)).alias("duplicate_keys"), F.count_if(F.col("versions") > 1).alias("conflicting_keys"))
-    return nulls.crossJoin(dup).select(F.lit(name).alias("table_name"), "null_keys", "duplicate_keys",
-                                       "conflicting_keys")
+    dup = per_key.filter(F.col("rows") > 1).select(
+        F.lit(0).alias("null_keys"), F.lit(1).alias("duplicate_keys"),
+        (F.col("versions") > 1).cast("int").alias("conflicting_keys"))
+    both = nulls.unionByName(dup)
+    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("null_keys", "duplicate_keys", "conflicting_keys")]).select(
+        F.lit(name).alias("table_name"), "null_keys", "duplicate_keys", "conflicting_keys")
 
 
 def key_violations(tables: dict[str, DataFrame], primary_keys=PRIMARY_KEYS) -> DataFrame:
@@ -122,14 +125,6 @@ def key_violations(tables: dict[str, DataFrame], primary_keys=PRIMARY_KEYS) -> D
     return out
 
 
-def validate_vectors(videos: DataFrame, width: int = 16) -> DataFrame:
-    """Status of every video's feature vector and its norm when 'ok'."""
-    status = vector_status("content_features", width)
-    return videos.select("videoid", status.alias("status")).join(
-        videos.select("videoid", "content_features"), "videoid").select(
-        "videoid", "status", F.when(F.col("status") == "ok", norm("content_features", width)).alias("norm"))
-
-
 def vector_report(videos: DataFrame, width: int = 16) -> DataFrame:
     """Per video: status and norm, in one pass."""
     status = vector_status("content_features", width)
@@ -166,7 +161,3 @@ def base_for_reconcile(videos: DataFrame) -> DataFrame:
     """The catalogue columns as the CSV copy stores them."""
     return videos.select("videoid", "added_date", "name", F.array_sort(F.array_distinct("tags")).alias("tags"),
                          "userid", "category", "language", "views")
-
-
-def tag_set_column(df: DataFrame) -> DataFrame:
-    return df.withColumn("tags", tag_set("tags"))
