@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipframe.functions.ids import name_uuid
 from clipframe.functions.text import is_blank, norm_tag, utrim
 from clipframe.functions.time import as_instant, utc_day
 from clipframe.operators.engagement import ranked
@@ -115,14 +116,9 @@ def parse_iso_utc(c: Column) -> Column:
 
 
 def stable_video_id(external_id: Column) -> Column:
-    """A UUID-shaped id derived from the external id by MD5 (name-based,
-    version 3), so reruns and retried tasks give every video the same id."""
-    h = F.md5(F.concat(F.lit("video:"), external_id))
-    version = F.concat(F.lit("3"), F.substring(h, 14, 3))
-    variant_digit = F.substring(
-        F.lit("89ab"), (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4) + 1, 1)
-    variant = F.concat(variant_digit, F.substring(h, 18, 3))
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), version, variant, F.substring(h, 21, 12))
+    """A name-based id derived from the external id, so reruns and retried
+    tasks give every video the same id."""
+    return name_uuid(F.concat(F.lit("video:"), external_id))
 
 
 def catalog_rows(chosen: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:

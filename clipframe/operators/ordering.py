@@ -44,3 +44,21 @@ def row_number_within(df: DataFrame, keys: list[str], order: list[Column], name:
     for k in keys:
         joined = joined.drop(first[k])
     return joined.withColumn(name, (F.col("_g") - F.col("_g0") + F.lit(1)).cast("int")).drop("_g", "_g0")
+
+
+def global_running_sum(df: DataFrame, order: list[Column], value: str, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before each row in
+    ``order`` (exclusive prefix sum), computed like ``global_row_number``:
+    per-partition totals give each partition's offset, and a window inside
+    each partition (one task's rows) adds the local running sum."""
+    ensure_checkpoint_dir(df.sparkSession)
+    with_ids = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    pinned = with_ids.checkpoint(eager=True)
+    per_part = pinned.groupBy("_pid").agg(F.sum(value).alias("_t"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    local = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    return (pinned.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.col("_off") + F.coalesce(F.sum(value).over(local), F.lit(0)))
+            .drop("_pid", "_mid", "_off"))
