@@ -73,10 +73,8 @@ def without_orphans(child: DataFrame, checks: Sequence[tuple[str, DataFrame, str
     """Child rows that pass every reference check (NULL references pass)."""
     out = child
     for column, parent, parent_column in checks:
-        keys = parent.select(F.col(parent_column).alias("_pk")).distinct()
-        matched = out.join(keys, out[column] == keys["_pk"], "left").filter(
-            F.col(column).isNull() | F.col("_pk").isNotNull()).drop("_pk")
-        out = matched
+        keys = parent.select(F.col(parent_column).alias(column)).distinct()
+        out = out.filter(F.col(column).isNull()).unionByName(out.join(keys, column, "left_semi"))
     return out
 
 

@@ -11,7 +11,7 @@ from clipframe.operators import engagement as eng
 from clipframe.operators import quality as q
 from clipframe.operators import recommend as rec
 from clipframe.operators import tags as tg
-from clipframe.session import table_path
+from clipframe.session import ensure_checkpoint_dir, table_path
 from clipframe.sources.sinks import save_and_reload, write_table
 from clipframe.sources.tables import Tables
 
@@ -43,11 +43,13 @@ def build_dataset_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     table.  Writes replace earlier output, so reruns give the same tables."""
     t = Tables(spark, base_dir)
     users, videos = t.users, t.videos
-    v_ok = q.without_orphans(videos, [("userid", users, "userid")])
+    ensure_checkpoint_dir(spark)
+    # Each checked input feeds several derived tables: pin it once.
+    v_ok = q.without_orphans(videos, [("userid", users, "userid")]).checkpoint()
     refs = [("userid", users, "userid"), ("videoid", videos, "videoid")]
-    r_ok = q.without_orphans(t.ratings, refs)
-    c_ok = q.without_orphans(t.comments, refs)
-    e_ok = q.without_orphans(t.playback_events, refs)
+    r_ok = q.without_orphans(t.ratings, refs).checkpoint()
+    c_ok = q.without_orphans(t.comments, refs).checkpoint()
+    e_ok = q.without_orphans(t.playback_events, refs).checkpoint()
     report = q.orphan_report({n: getattr(t, n) for n in ("users", "videos", "ratings", "comments", "playback_events",
                                                            "payment_info", "user_activity", "moderation_flags")})
     write_table(report, table_path(spark, "orphan_report"))
