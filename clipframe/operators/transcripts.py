@@ -33,8 +33,8 @@ def transcript_coverage(chosen: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.count_if(avail).alias("with_transcript"),
         F.count_if(~avail).alias("without_transcript"),
-        F.count_if(avail & (gen == True)).alias("generated"),
-        F.count_if(avail & (gen == False)).alias("manual"),
+        F.count_if(avail & gen.eqNullSafe(True)).alias("generated"),
+        F.count_if(avail & gen.eqNullSafe(False)).alias("manual"),
         F.count_if(~avail & (err == "disabled")).alias("disabled"),
         F.count_if(~avail & (err == "blocked")).alias("blocked"),
         F.count_if(~avail & (err == "unknown")).alias("unknown"),
@@ -48,8 +48,8 @@ def best_transcript(chosen: DataFrame, languages: Sequence[str] = ("en",)) -> Da
     langs = F.array(*[F.lit(x) for x in languages])
     t = chosen.filter(F.size("tracks") > 0).select("video_id", F.posexplode("tracks").alias("pos", "tr"))
     rank = F.array_position(langs, F.col("tr.language_code"))
-    tier = (F.when((F.col("tr.is_generated") == False) & (rank > 0), 0)
-            .when((F.col("tr.is_generated") == True) & (rank > 0), 1).otherwise(2))
+    tier = (F.when(F.col("tr.is_generated").eqNullSafe(False) & (rank > 0), 0)
+            .when(F.col("tr.is_generated").eqNullSafe(True) & (rank > 0), 1).otherwise(2))
     keyed = t.select("video_id", tier.alias("tier"), F.when(tier < 2, rank).otherwise(0).alias("lang"),
                      (F.col("pos") + 1).alias("position"), "tr")
     best = keyed.groupBy("video_id").agg(F.min(F.struct("tier", "lang", "position", "tr")).alias("b"))
@@ -60,7 +60,7 @@ def best_transcript(chosen: DataFrame, languages: Sequence[str] = ("en",)) -> Da
 def assemble_transcripts(chosen: DataFrame) -> DataFrame:
     """Transcript text rebuilt from its segments in time order (ties by
     list position), joined by single spaces; segments kept in that order."""
-    avail = chosen.filter((F.col("transcript.available") == True) & (F.size("transcript.segments") > 0))
+    avail = chosen.filter(F.col("transcript.available").eqNullSafe(True) & (F.size("transcript.segments") > 0))
     indexed = F.transform("transcript.segments", lambda s, i: F.struct(
         s["start"].alias("start"), i.alias("i"), s["duration"].alias("duration"), s["text"].alias("text")))
     ordered = F.array_sort(indexed)
@@ -90,7 +90,7 @@ def truncate_transcripts(staged: DataFrame, n: int = 6000) -> DataFrame:
 def pending_enrichment(chosen: DataFrame, limit: int | None = None) -> DataFrame:
     """Chosen records with a usable transcript and no generated description."""
     text = F.col("transcript.text")
-    pending = chosen.filter((F.col("transcript.available") == True) & ~is_blank(text)
+    pending = chosen.filter(F.col("transcript.available").eqNullSafe(True) & ~is_blank(text)
                             & is_blank("enhanced_description"))
     out = pending.select("video_id", word_count(text).alias("transcript_words"))
     if limit is not None:
@@ -129,7 +129,7 @@ def enrich_descriptions(chosen: DataFrame, generator: Callable, model_name: str,
     model; finished and transcript-less records are skipped.  Records the
     model words used and any per-row error."""
     text = F.col("transcript.text")
-    pending = chosen.filter((F.col("transcript.available") == True) & ~is_blank(text)
+    pending = chosen.filter(F.col("transcript.available").eqNullSafe(True) & ~is_blank(text)
                             & is_blank("enhanced_description"))
     prepared = pending.select(
         "video_id", "title",
@@ -139,14 +139,26 @@ def enrich_descriptions(chosen: DataFrame, generator: Callable, model_name: str,
     schema = ("video_id string, enhanced_description string, model string, transcript_words_used int, "
               "error string")
 
+    def one_by_one(pdf):
+        outs, errs = [], []
+        for i in range(len(pdf)):
+            row = pdf.iloc[i:i + 1]
+            try:
+                outs.append(generator(row["prompt"], row["title"], row["transcript_text"])[0])
+                errs.append(None)
+            except Exception as exc:
+                outs.append(None)
+                errs.append(f"{type(exc).__name__}: {exc}")
+        return outs, errs
+
     def run(batches):
         for pdf in batches:
             try:
-                outs = generator(pdf["prompt"], pdf["title"], pdf["transcript_text"])
+                outs = list(generator(pdf["prompt"], pdf["title"], pdf["transcript_text"]))
                 errs = [None] * len(pdf)
-            except Exception as exc:
-                outs = [None] * len(pdf)
-                errs = [f"{type(exc).__name__}: {exc}"] * len(pdf)
+            except Exception:
+                # Isolate the failing rows so the others still get text.
+                outs, errs = one_by_one(pdf)
             yield pd.DataFrame({
                 "video_id": pdf["video_id"], "enhanced_description": outs, "model": model_name,
                 "transcript_words_used": pdf["transcript_words_used"], "error": errs,

@@ -203,3 +203,25 @@ def test_sampling_sizes_and_repeatability(spark, small_dir):
     assert counts == {u: min(5, c) for u, c in avail.items()}
     again = smp.sample_per_key(ratings.repartition(5), "userid", "videoid", 5, 42)
     assert sorted(map(tuple, per.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+
+
+def test_enrichment_isolates_failing_rows(spark):
+    seg = "array<struct<start:double,duration:double,text:string>>"
+    schema = (f"video_id string, title string, enhanced_description string, "
+              f"transcript struct<available:boolean,text:string,segments:{seg}>")
+    rows = [("a", "ok title", None, (True, "one two three", [])),
+            ("b", "boom", "", (True, "four five", [])),
+            ("c", "done", "already", (True, "six", [])),
+            ("d", "none", None, (False, None, None))]
+    df = spark.createDataFrame(rows, schema)
+
+    def model(prompts, titles, texts):
+        if any(t == "boom" for t in titles):
+            raise RuntimeError("model refused")
+        return [f"{t}!" for t in titles]
+
+    out = {r["video_id"]: r for r in tr.enrich_descriptions(df, model, "stub", 2, "2024-01-01").collect()}
+    assert set(out) == {"a", "b"}
+    assert out["a"]["enhanced_description"] == "ok title!" and out["a"]["error"] is None
+    assert out["a"]["transcript_words_used"] == 2
+    assert out["b"]["enhanced_description"] is None and "model refused" in out["b"]["error"]
