@@ -271,16 +271,17 @@ def popular_head(videos: DataFrame, stats: DataFrame, share: float = 0.2) -> Dat
     """The first ``max(1, floor(n * share))`` catalogue videos by views
     (0 without events), ties by videoid.
 
-    The cut-off count is a scalar aggregate; the ranking is a global sort,
-    which Spark range-partitions, so no task holds the whole table.
+    The head is a share of the whole table, so it is cut from a
+    range-partitioned global numbering rather than a single take-ordered
+    task; the cut-off count is a scalar aggregate.
     """
+    from clipframe.operators.ordering import global_row_number
+
     joined = videos.select("videoid").join(stats.select("videoid", "views"), "videoid", "left").fillna(0, ["views"])
     n = joined.count()
     m = max(1, int(n * share)) if n else 0
-    order = [F.col("views").desc(), F.col("videoid").asc()]
-    if m == 0:
-        return joined.select("videoid", "views", F.lit(0).alias("rank")).limit(0)
-    return ranked(joined, order, m)
+    numbered = global_row_number(joined, [F.col("views").desc(), F.col("videoid").asc()], "rank")
+    return numbered.filter(F.col("rank") <= m).select("videoid", "views", F.col("rank").cast("int").alias("rank"))
 
 
 def view_counter_drift(videos: DataFrame, events: DataFrame) -> DataFrame:
