@@ -189,18 +189,15 @@ def engagement_ratios(videos: DataFrame, stats: DataFrame, totals: DataFrame) ->
 def above_average_watch(stats: DataFrame) -> DataFrame:
     """Videos whose seconds per view beat the plain mean over viewed videos.
 
-    The mean is a one-row aggregate joined back; a one-row side is the only
-    broadcast here, so its size is fixed by construction.
-    """
+    The mean is one scalar aggregate, applied as a literal filter."""
     spv = stats.filter(F.col("views") > 0).select(
         "videoid", (F.col("total_play_time").cast("double") / F.col("views")).alias("seconds_per_view")
     )
-    mean = spv.agg(F.avg("seconds_per_view").alias("mean_seconds_per_view"))
-    return (
-        spv.join(F.broadcast(mean), how="cross")
-        .filter(F.col("seconds_per_view") > F.col("mean_seconds_per_view"))
-        .select("videoid", "seconds_per_view", "mean_seconds_per_view")
-    )
+    mean = spv.agg(F.avg("seconds_per_view")).first()[0]
+    if mean is None:
+        return spv.withColumn("mean_seconds_per_view", F.lit(None).cast("double")).limit(0)
+    return spv.filter(F.col("seconds_per_view") > F.lit(mean)).withColumn(
+        "mean_seconds_per_view", F.lit(mean))
 
 
 def high_performers(videos: DataFrame, stats: DataFrame, totals: DataFrame,

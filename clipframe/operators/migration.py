@@ -40,9 +40,7 @@ def migration_report(name: str, old: DataFrame, migrated: DataFrame, reference:
                      columns: Sequence[str]) -> DataFrame:
     """One row: old and new row counts and the reconcile status counts of
     ``migrated`` against ``reference``."""
-    statuses = reconcile(reference, migrated, key, columns).groupBy().agg(
+    statuses = reconcile(reference, migrated, key, columns).agg(
         *[F.count_if(F.col("status") == s).alias(s) for s in ("missing", "extra", "changed", "equal")])
-    sizes = old.agg(F.count(F.lit(1)).alias("rows_old")).crossJoin(
-        migrated.agg(F.count(F.lit(1)).alias("rows_new")))
-    return sizes.crossJoin(statuses).select(F.lit(name).alias("table_name"), "rows_old", "rows_new", "missing",
-                                            "extra", "changed", "equal")
+    return statuses.select(F.lit(name).alias("table_name"), F.lit(old.count()).alias("rows_old"),
+                           F.lit(migrated.count()).alias("rows_new"), "missing", "extra", "changed", "equal")

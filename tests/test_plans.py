@@ -33,7 +33,7 @@ def plan_text(df) -> str:
 def test_plan_shape(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
     assert "CartesianProduct" not in plan
-    assert "BroadcastNestedLoopJoin" not in plan or job.__name__ in {"above_average_watch", "suggest_tags"}
+    assert "BroadcastNestedLoopJoin" not in plan
     if job.__name__ not in PYTHON_ALLOWED:
         for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert node not in plan, (job.__name__, node)
