@@ -7,13 +7,27 @@ otherwise.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipframe.llm import frames
 from clipframe.llm.language import fit_languages, predict_languages
+from clipframe.llm.packing import pack_documents
 from clipframe.llm.quality import fit_quality, score_quality
+from clipframe.llm.tokens import read_token_files, with_checksums, write_token_files
 from clipframe.llm.toxicity import fit_toxicity, score_toxicity
+from clipframe.session import work_path
+
+TOKENIZER = "byte_bpe_50k.json"
+
+
+def tokenizer_definition() -> str:
+    """The tokenizer's JSON text, from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as f:
+        return f.read()
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +56,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = frames.read_documents(spark, tables_dir)
     found = predict_languages(docs, fit_languages(docs.where(frames.fold("doc_id", 4) != 2)), ["doc_id"])
     return found.select("doc_id", (frames.fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents, and report from the files where
+    each document starts, its number of ids and their checksum."""
+    path = work_path(spark, "corpus", f"tokens-{uuid.uuid4().hex}")
+    write_token_files(frames.read_documents(spark, tables_dir), path, tokenizer_definition())
+    return with_checksums(read_token_files(spark, path))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 ids."""
+    return pack_documents(frames.read_documents(spark, tables_dir), tokenizer_definition())
