@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipframe.llm import frames
+from clipframe.llm.jaccard_join import link_near_duplicates
 from clipframe.llm.language import fit_languages, predict_languages
 from clipframe.llm.packing import pack_documents
 from clipframe.llm.quality import fit_quality, score_quality
@@ -69,3 +70,9 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 ids."""
     return pack_documents(frames.read_documents(spark, tables_dir), tokenizer_definition())
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that links of at least 90 % common three-word
+    shingles hold together."""
+    return link_near_duplicates(frames.read_documents(spark, tables_dir))
