@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clipframe.llm import frames
 from clipframe.llm.jaccard_join import link_near_duplicates
 from clipframe.llm.language import fit_languages, predict_languages
+from clipframe.llm.mixing import mix_documents, words_taken
 from clipframe.llm.packing import pack_documents
 from clipframe.llm.quality import fit_quality, score_quality
 from clipframe.llm.tokens import read_token_files, with_checksums, write_token_files
@@ -76,3 +77,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that links of at least 90 % common three-word
     shingles hold together."""
     return link_near_duplicates(frames.read_documents(spark, tables_dir))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2 and
+    3 in turn, and which is as large as the corpus."""
+    return words_taken(*mix_documents(frames.read_documents(spark, tables_dir)))
