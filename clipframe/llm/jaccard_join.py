@@ -7,7 +7,8 @@ join looks for such shared elements in steps that each leave less to do:
 1. Documents with the same set are one class; classes with the same prefix and
    size are one group.
 2. An element of one group only cannot be shared.  Groups with too many such
-   elements are dropped, and pairs are held against what remains of both.
+   elements are dropped, and pairs are held against what remains of both.  For
+   this, twice as many elements are looked at as the prefix has.
 3. In each bucket (the groups that share an element) every member is compared
    with the one that has the fewest elements of its own, the likely original.
    Links found make components.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from clipframe.llm.components import connected_components
 from clipframe.llm.frames import stored
+from clipframe.llm.hash_filter import key_filter, may_contain
 from clipframe.llm.words import LOWER, NOT_SPACE, mix, ngram_hashes, run_hashes, runs, text_slices
 
 WORDS = 3
@@ -75,30 +77,41 @@ def element_loads(docs: DataFrame, words: int = WORDS) -> np.ndarray:
     return loads
 
 
+def prefix_size(n: int, percent: int) -> int:
+    """How many of a set's first elements must hold a common one."""
+    return n - -(-percent * n // 100) + 1
+
+
 def signatures(docs: DataFrame, loads: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """For each row of ``docs(doc_id, text)``: a number of its own (``row``),
-    the size ``n`` of its set, two sums that tell sets apart, and the prefix."""
+    the size ``n`` of its set, two sums that tell sets apart, its ``rarest``
+    elements (those of the prefix, and as many more), and a hash of these."""
     shared = docs.sparkSession.sparkContext.broadcast(loads)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         down = np.uint64(64 - LOAD_BITS)
         for b in batches:
-            n, one, two, prefix = [], [], [], []
+            n, one, two, start, rarest = [], [], [], [], []
             for x in shingle_sets(b.column(1), words):
-                size = len(x)
-                n.append(size)
                 h = mix(x)
-                one.append(int(h.sum().view(np.int64)) if size else 0)
-                two.append(int((h * h).sum().view(np.int64)) if size else 0)
-                order = np.lexsort((x, shared.value[(x >> down).astype(np.int64)]))
-                prefix.append(x[order[:size - -(-percent * size // 100) + 1]].view(np.int64) if size else x.view(np.int64))
+                x = x[np.lexsort((x, shared.value[(x >> down).astype(np.int64)]))[:2 * prefix_size(len(x), percent)]]
+                n.append(len(h))
+                one.append(signed_sum(h))
+                two.append(signed_sum(h * h))
+                start.append(signed_sum(mix(x) * np.arange(1, 2 * len(x), 2, dtype=np.uint64)))
+                rarest.append(x.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(n))), b.column(0), pa.array(n, pa.int64()), pa.array(one, pa.int64()),
-                 pa.array(two, pa.int64()), pa.array(prefix, pa.list_(pa.int64()))], ["row", "doc_id", "n", "one", "two", "prefix"])
+                [pa.array(np.arange(row, row + len(n))), b.column(0), *(pa.array(x, pa.int64()) for x in (n, one, two, start)),
+                 pa.array(rarest, pa.list_(pa.int64()))], ["row", "doc_id", "n", "one", "two", "start", "rarest"])
             row += len(n)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "row long, doc_id long, n long, one long, two long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "row long, doc_id long, n long, one long, two long, start long, rarest array<long>")
+
+
+def signed_sum(hashes: np.ndarray) -> int:
+    return int(hashes.sum(dtype=np.uint64).view(np.int64))
 
 
 def enough(percent: int, common: Column, a: Column, b: Column) -> Column:
@@ -118,8 +131,8 @@ def link_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PER
     rows = stored(signatures(docs, element_loads(docs, words), words, percent), "signatures")
     same = ["n", "one", "two"]
     classes = stored(rows.where("n > 0").groupBy(*same).agg(
-        F.min("row").alias("node"), F.min("doc_id").alias("least"), F.any_value("prefix").alias("prefix")), "classes")
-    links = find_links(docs, classes, words, percent)
+        F.min("row").alias("node"), F.min("doc_id").alias("least"), F.any_value("start").alias("start")), "classes")
+    links = find_links(docs, classes, shared_elements(rows, classes, percent), words, percent)
     found = connected_components(links)
     named = classes.select(*same, "node", "least").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = stored(named, "named")
@@ -129,11 +142,10 @@ def link_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PER
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def find_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+def find_links(docs: DataFrame, classes: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between classes that together reach the same
     components as all links do."""
-    index = shared_elements(classes, percent)
-    sets = class_sets(docs, classes.join(index.select("node").distinct(), "node").select("node", "least", "n", "one", "two"), words)
+    sets = class_sets(docs, classes.join(index.select("node").distinct(), "node").select("node", "least", "n", "one"), words)
     can = lambda x, y: enough(percent, F.least(f"{x}.common", f"{y}.common"), F.col(f"{x}.n"), F.col(f"{y}.n"))
 
     # The member with the fewest elements of its own stands for each bucket.
@@ -155,39 +167,57 @@ def find_links(docs: DataFrame, classes: DataFrame, words: int, percent: int) ->
     return stars.unionByName(verified(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), sets, percent))
 
 
-def shared_elements(classes: DataFrame, percent: int) -> DataFrame:
+def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The prefix elements that may link classes: ``element``, ``node``, the
     set's size ``n``, and how many of its elements others can have
     (``common``)."""
-    groups = stored(classes.groupBy("n", "prefix").agg(F.min("node").alias("group"), F.count("*").alias("members")), "groups")
-    index = groups.select("group", "members", "n", F.size("prefix").alias("all"), F.explode("prefix").alias("element"))
-    for _ in range(2):  # dropping groups leaves more elements to a single one
-        often = index.groupBy("element").agg(F.sum("members").alias("times")).where("times > 1").select("element")
-        index = index.join(often, "element")
-        index = stored(index, "elements")
-        kept = (index.groupBy("group").agg(F.count("*").alias("held"), F.first("n").alias("n"), F.first("all").alias("all"))
-                .withColumn("common", F.col("n") - F.col("all") + F.col("held"))
-                .where(100 * F.col("common") >= percent * F.col("n")).select("group", "common"))
-        index = index.drop("common").join(kept, "group").select("group", "members", "n", "all", "element", "common")
-    members = classes.select("node", "n", "prefix").join(groups.select("n", "prefix", "group"), ["n", "prefix"]).select("group", "node")
-    return stored(index.join(members, "group").select("element", "node", "n", "common"), "index")
+    groups = stored(rows.where("n > 0").groupBy("n", "start").agg(
+        F.min("row").alias("group"), F.any_value("rarest").alias("rarest"),
+        F.when(F.min("one") == F.max("one"), 1).otherwise(2).alias("members")), "groups")
+    often = lambda index: index.groupBy("element").agg(F.sum("members").alias("times")).where("times > 1").select("element")
+    shared = stored(often(groups.select("members", F.explode("rarest").alias("element"))), "shared")
+    keys = rows.sparkSession.sparkContext.broadcast(key_filter(shared, F.col("element")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            lists = b.column(3)
+            elements, ends = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            of = np.repeat(np.arange(len(ends)), ends)
+            place = np.arange(len(of)) - np.repeat(np.cumsum(ends) - ends, ends)
+            at = np.flatnonzero(may_contain(keys.value, elements.view(np.uint64)))
+            rest = b.select(["group", "members", "n"]).take(pa.array(of[at]))
+            yield pa.RecordBatch.from_arrays(
+                [*rest.columns, pa.array(ends[of[at]].astype(np.int64)), pa.array(2 * place[at] < ends[of[at]]), pa.array(elements[at])],
+                ["group", "members", "n", "all", "prefix", "element"])
+
+    index = groups.select("group", "members", "n", "rarest").mapInArrow(
+        run, "group long, members int, n long, all long, prefix boolean, element long")
+    for _ in range(3):  # dropping groups leaves more elements to a single one
+        index = stored(index.join(shared, "element"), "elements")
+        kept = (index.groupBy("group").agg((F.first("n") - F.first("all") + F.count("*")).alias("common"), F.first("n").alias("size"))
+                .where(100 * F.col("common") >= percent * F.col("size")).select("group", "common"))
+        index = index.drop("common").join(kept, "group")
+        shared = often(index)
+    members = classes.select("node", "n", "start").join(groups.select("n", "start", "group"), ["n", "start"]).select("group", "node")
+    return stored(index.where("prefix").join(members, "group").select("element", "node", "n", "common"), "index")
 
 
 def class_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     """``node``, ``n`` and the whole set of each of ``classes``, from the text
     of a document that has it."""
+    keys = docs.sparkSession.sparkContext.broadcast(key_filter(classes, F.xxhash64("least")))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sets = list(shingle_sets(b.column(3), words))
-            good = pa.array([len(x) == n and int(mix(x).sum().view(np.int64)) == one
-                             for x, n, one in zip(sets, b.column(1).to_pylist(), b.column(2).to_pylist())], pa.bool_())
-            out = pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["node", "n", "elements"])
-            yield out.filter(good)
-
-    texts = docs.join(classes.withColumnRenamed("least", "doc_id"), "doc_id").select("node", "n", "one", "text")
+            b = b.filter(pa.array(may_contain(keys.value, b.column(2).to_numpy().view(np.uint64))))
+            sets = list(shingle_sets(b.column(1), words))
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array([signed_sum(mix(x)) for x in sets], pa.int64()),
+                 pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["least", "n", "one", "elements"])
+
+    found = docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(run, "least long, n long, one long, elements array<long>")
     # Repeated rows have the same set.
-    return stored(texts.mapInArrow(run, "node long, n long, elements array<long>").dropDuplicates(["node"]), "sets")
+    return stored(found.join(classes, ["least", "n", "one"]).select("node", "n", "elements").dropDuplicates(["node"]), "sets")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
