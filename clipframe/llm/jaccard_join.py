@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clipframe.llm.components import connected_components
 from clipframe.llm.frames import stored
@@ -146,11 +147,11 @@ def find_links(docs: DataFrame, classes: DataFrame, index: DataFrame, words: int
     """Links ``a``, ``b`` between classes that together reach the same
     components as all links do."""
     sets = class_sets(docs, classes.join(index.select("node").distinct(), "node").select("node", "least", "n", "one"), words)
-    can = lambda x, y: enough(percent, F.least(f"{x}.common", f"{y}.common"), F.col(f"{x}.n"), F.col(f"{y}.n"))
+    can = lambda x, y: enough(percent, F.least(f"{x}.after", f"{y}.after"), F.col(f"{x}.n"), F.col(f"{y}.n"))
 
     # The member with the fewest elements of its own stands for each bucket.
     first = index.groupBy("element").agg(F.min(F.struct(
-        (F.col("n") - F.col("common")).alias("own"), "node", "n", "common")).alias("y"))
+        (F.col("n") - F.col("common")).alias("own"), "node", "n", "after")).alias("y"))
     pairs = index.alias("x").join(first, "element").where(F.col("x.node") != F.col("y.node")).where(can("x", "y"))
     stars = stored(verified(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), sets, percent), "stars")
 
@@ -169,8 +170,8 @@ def find_links(docs: DataFrame, classes: DataFrame, index: DataFrame, words: int
 
 def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The prefix elements that may link classes: ``element``, ``node``, the
-    set's size ``n``, and how many of its elements others can have
-    (``common``)."""
+    set's size ``n``, how many of its elements others can have (``common``),
+    and how many a set can have that shares this one first (``after``)."""
     groups = stored(rows.where("n > 0").groupBy("n", "start").agg(
         F.min("row").alias("group"), F.any_value("rarest").alias("rarest"),
         F.when(F.min("one") == F.max("one"), 1).otherwise(2).alias("members")), "groups")
@@ -187,11 +188,11 @@ def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFr
             at = np.flatnonzero(may_contain(keys.value, elements.view(np.uint64)))
             rest = b.select(["group", "members", "n"]).take(pa.array(of[at]))
             yield pa.RecordBatch.from_arrays(
-                [*rest.columns, pa.array(ends[of[at]].astype(np.int64)), pa.array(2 * place[at] < ends[of[at]]), pa.array(elements[at])],
-                ["group", "members", "n", "all", "prefix", "element"])
+                [*rest.columns, pa.array(ends[of[at]].astype(np.int64)), pa.array(place[at]), pa.array(elements[at])],
+                ["group", "members", "n", "all", "place", "element"])
 
     index = groups.select("group", "members", "n", "rarest").mapInArrow(
-        run, "group long, members int, n long, all long, prefix boolean, element long")
+        run, "group long, members int, n long, all long, place long, element long")
     for _ in range(3):  # dropping groups leaves more elements to a single one
         index = stored(index.join(shared, "element"), "elements")
         kept = (index.groupBy("group").agg((F.first("n") - F.first("all") + F.count("*")).alias("common"), F.first("n").alias("size"))
@@ -199,7 +200,9 @@ def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFr
         index = index.drop("common").join(kept, "group")
         shared = often(index)
     members = classes.select("node", "n", "start").join(groups.select("n", "start", "group"), ["n", "start"]).select("group", "node")
-    return stored(index.where("prefix").join(members, "group").select("element", "node", "n", "common"), "index")
+    earlier = F.row_number().over(Window.partitionBy("group").orderBy("place")) - 1  # a text's own elements
+    index = index.withColumn("after", F.col("common") - earlier).where(2 * F.col("place") < F.col("all"))
+    return stored(index.join(members, "group").select("element", "node", "n", "common", "after"), "index")
 
 
 def class_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
