@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipframe.llm import frames
+from clipframe.llm.fingerprints import as_text, compare_with_next
+from clipframe.llm.html_text import extract_text
 from clipframe.llm.jaccard_join import link_near_duplicates
 from clipframe.llm.language import fit_languages, predict_languages
 from clipframe.llm.mixing import mix_documents, words_taken
 from clipframe.llm.packing import pack_documents
 from clipframe.llm.quality import fit_quality, score_quality
 from clipframe.llm.tokens import read_token_files, with_checksums, write_token_files
+from clipframe.llm.top_products import top_products
 from clipframe.llm.toxicity import fit_toxicity, score_toxicity
 from clipframe.session import work_path
 
@@ -83,3 +86,20 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 1, 2 and
     3 in turn, and which is as large as the corpus."""
     return words_taken(*mix_documents(frames.read_documents(spark, tables_dir)))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike the
+    fingerprints are."""
+    found = compare_with_next(frames.read_documents(spark, tables_dir))
+    return found.withColumns({c: as_text(F.col(c)) for c in ("fingerprint", "edited_fingerprint")})
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return extract_text(spark.read.parquet(f"{tables_dir}/pages.parquet"), ["page_id", "url"])
+
+
+def nearest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For one vector in fifty, the five others with the largest inner product."""
+    return top_products(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
