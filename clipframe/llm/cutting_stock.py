@@ -42,13 +42,14 @@ def _unpack(i: int, lengths: np.ndarray, taken: np.ndarray, size: int) -> Counte
     return found
 
 
-def _first_patterns(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[list[Counter], np.ndarray]:
+def _first_patterns(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple[list[Counter], np.ndarray, np.ndarray]:
     """As many patterns as lengths, and their use, that place all pieces: the
-    longest piece left with the best company, until one of them runs out."""
+    longest piece left with the best company, until one of them runs out.  Also
+    returns the inverse of the patterns' matrix."""
     place = {int(length): i for i, length in enumerate(lengths)}
     left = np.zeros(size + 1)
     left[lengths] = demand
-    columns, used = [], []
+    columns, used, ended = [], [], []
     while len(columns) < len(lengths):
         pattern = _fullest(np.ceil(left), size)
         times, out = min((left[length] / n, length) for length, n in pattern)
@@ -57,19 +58,28 @@ def _first_patterns(lengths: np.ndarray, demand: np.ndarray, size: int) -> tuple
         left[out] = 0
         columns.append(Counter({place[length]: n for length, n in pattern}))
         used.append(times)
-    return columns, np.array(used)
+        ended.append(place[out])
+    # No pattern has a length that ran out before it, so the inverse follows
+    # row by row.
+    inverse = np.zeros((len(lengths), len(lengths)))
+    holds: list[list[tuple[int, int]]] = [[] for _ in lengths]
+    for j, column in enumerate(columns):
+        for i, n in column.items():
+            holds[i].append((j, n))
+    for j, i in enumerate(ended):
+        inverse[j, i] = 1
+        for earlier, n in holds[i]:
+            if earlier < j:
+                inverse[j] -= n * inverse[earlier]
+        inverse[j] /= columns[j][i]
+    return columns, np.array(used), inverse
 
 
 def solve_relaxed(lengths: np.ndarray, demand: np.ndarray, size: int, gap: float = 5e-4,
                   rounds: int = 100) -> list[tuple[Counter, float]]:
     """Patterns and how often to use each, as real numbers, so that every piece
     finds a place; within ``gap`` of the fewest sequences."""
-    n = len(lengths)
-    columns, used = _first_patterns(lengths, demand, size)
-    matrix = np.zeros((n, n))
-    for j, column in enumerate(columns):
-        matrix[list(column), j] = list(column.values())
-    inverse = np.linalg.inv(matrix)  # each pattern uses up a length, so there is one
+    columns, used, inverse = _first_patterns(lengths, demand, size)
     prices = inverse.sum(0)
     least = float(lengths @ demand) / size
     for _ in range(rounds):

@@ -35,6 +35,8 @@ from clipframe.llm.words import LOWER, NOT_SPACE, mix, ngram_hashes, run_hashes,
 
 WORDS = 3
 PERCENT = 90
+STAGE_WORDS = 5  # to clean a corpus, near duplicates have 80 % of five-word shingles in common
+STAGE_PERCENT = 80
 LOAD_BITS = 16
 
 
@@ -143,6 +145,17 @@ def link_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PER
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, words: int = STAGE_WORDS, percent: int = STAGE_PERCENT) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the document
+    with the smallest doc_id stays, once.  Texts without words all stay, and so
+    do rows without doc_id."""
+    found = link_near_duplicates(docs, words, percent).where("n_shingles > 0 and doc_id != component_id")
+    rest = docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    again = stored(rest.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    once = rest.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return rest.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+
+
 def find_links(docs: DataFrame, classes: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between classes that together reach the same
     components as all links do."""

@@ -122,3 +122,17 @@ def words_taken(sources: DataFrame, mix: DataFrame) -> DataFrame:
     """How much of each document the mix takes, repeats counted."""
     taken = mix.groupBy("place", "doc_id", "size", "start", "number").agg(F.coalesce(F.sum("length"), F.lit(0)).alias("taken"))
     return taken.join(sources, "place").select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def mixed_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them: whole, once, or up
+    to ``most`` times.  The one document of a source that the end of its share
+    cuts is rounded; texts without words stay once.  Rows that share a doc_id
+    and source are taken equally often."""
+    taken = words_taken(*mix_documents(docs, weights, most, text=text)).groupBy(
+        F.col("doc_id").alias("_doc"), F.col("source").alias("_from")).agg(
+        F.sum("taken").alias("_taken"), F.sum("size").alias("_size"))
+    times = F.when(F.col("_size") == 0, 1).otherwise(F.round(F.col("_taken") / F.greatest("_size", F.lit(1))).cast("int"))
+    taken = stored(taken.select("_doc", "_from", times.alias("_times")).where("_times > 0"), "taken")
+    return (docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_doc")) & docs["source"].eqNullSafe(F.col("_from")))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select(*docs.columns))
