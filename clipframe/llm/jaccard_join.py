@@ -8,7 +8,7 @@ join looks for such shared elements in steps that each leave less to do:
    size are one group.
 2. An element of one group only cannot be shared.  Groups with too many such
    elements are dropped, and pairs are held against what remains of both.  For
-   this, twice as many elements are looked at as the prefix has.
+   this, half as many elements again are looked at as the prefix has.
 3. In each bucket (the groups that share an element) every member is compared
    with the one that has the fewest elements of its own, the likely original.
    Links found make components.
@@ -82,13 +82,13 @@ def element_loads(docs: DataFrame, words: int = WORDS) -> np.ndarray:
 
 def prefix_size(n: int, percent: int) -> int:
     """How many of a set's first elements must hold a common one."""
-    return n - -(-percent * n // 100) + 1
+    return (100 - percent) * n // 100 + 1
 
 
 def signatures(docs: DataFrame, loads: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """For each row of ``docs(doc_id, text)``: a number of its own (``row``),
     the size ``n`` of its set, two sums that tell sets apart, its ``rarest``
-    elements (those of the prefix, and as many more), and a hash of these."""
+    elements (those of the prefix, and half as many more), and a hash of these."""
     shared = docs.sparkSession.sparkContext.broadcast(loads)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +98,7 @@ def signatures(docs: DataFrame, loads: np.ndarray, words: int = WORDS, percent:
             n, one, two, start, rarest = [], [], [], [], []
             for x in shingle_sets(b.column(1), words):
                 h = mix(x)
-                x = x[np.lexsort((x, shared.value[(x >> down).astype(np.int64)]))[:2 * prefix_size(len(x), percent)]]
+                x = x[np.lexsort((x, shared.value[(x >> down).astype(np.int64)]))[:3 * prefix_size(len(x), percent) // 2]]
                 n.append(len(h))
                 one.append(signed_sum(h))
                 two.append(signed_sum(h * h))
@@ -214,7 +214,7 @@ def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFr
         shared = often(index)
     members = classes.select("node", "n", "start").join(groups.select("n", "start", "group"), ["n", "start"]).select("group", "node")
     earlier = F.row_number().over(Window.partitionBy("group").orderBy("place")) - 1  # a text's own elements
-    index = index.withColumn("after", F.col("common") - earlier).where(2 * F.col("place") < F.col("all"))
+    index = index.withColumn("after", F.col("common") - earlier).where(100 * F.col("place") < (100 - percent) * F.col("n") + 100)
     return stored(index.join(members, "group").select("element", "node", "n", "common", "after"), "index")
 
 
