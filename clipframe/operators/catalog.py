@@ -13,15 +13,7 @@ from clipframe.functions.text import is_blank, norm_tag, utrim
 from clipframe.functions.time import as_instant, utc_day
 from clipframe.operators.engagement import ranked
 
-# Keywords looked for in title and description when deriving tags; a keyword
-# containing a space becomes a tag with '_' (so 'data modeling' gives
-# 'data_modeling').  Videos matching none get DEFAULT_TAG.
-DEFAULT_KEYWORDS = [
-    "nosql", "database", "cql", "distributed", "scalable", "nosql database",
-    "tutorial", "demo", "introduction", "getting started", "workshop",
-    "conference", "talk", "vector", "search", "data modeling", "query",
-    "performance", "architecture",
-]
+# The tag of videos in which no keyword occurs.
 DEFAULT_TAG = "database"
 
 # Title categorisation rules, checked in order; the first rule with any of its
@@ -38,16 +30,17 @@ DEFAULT_CATEGORY = "Education"
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
-def keyword_tags(text: Column, keywords: Sequence[str] = DEFAULT_KEYWORDS, default: str = DEFAULT_TAG) -> Column:
+def keyword_tags(text: Column, keywords: Sequence[str], default: str = DEFAULT_TAG) -> Column:
     """Sorted distinct keywords found as plain substrings of ``text``
-    (already lower-cased), spaces as '_'; ``[default]`` when none."""
+    (already lower-cased), spaces as '_' (so 'data modeling' gives
+    'data_modeling'); ``[default]`` when none."""
     kws = F.array(*[F.lit(k) for k in keywords])
     found = F.filter(kws, lambda k: F.contains(text, k))
     tags = F.array_sort(F.array_distinct(F.transform(found, lambda k: F.replace(k, F.lit(" "), F.lit("_")))))
     return F.when(F.size(tags) > 0, tags).otherwise(F.array(F.lit(default)))
 
 
-def extract_tags(videos: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+def extract_tags(videos: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Each video's tags derived from keywords in its name and description."""
     text = F.lower(F.concat(F.coalesce("name", F.lit("")), F.lit(" "), F.coalesce("description", F.lit(""))))
     return videos.select("videoid", keyword_tags(text, keywords).alias("tags"))
@@ -121,7 +114,7 @@ def stable_video_id(external_id: Column) -> Column:
     return name_uuid(F.concat(F.lit("video:"), external_id))
 
 
-def catalog_rows(chosen: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+def catalog_rows(chosen: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Normalise chosen, valid collector records into catalogue rows."""
     enhanced_ok = ~is_blank("enhanced_description")
     desc = F.when(enhanced_ok, F.col("enhanced_description")).otherwise(F.col("description"))
@@ -143,7 +136,7 @@ def catalog_rows(chosen: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS)
     )
 
 
-def build_catalog(staged: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> tuple[DataFrame, DataFrame]:
+def build_catalog(staged: DataFrame, keywords: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Validate, merge sources and normalise collector records.
 
     Returns ``(catalogue, rejected)``; rejected records keep their reason.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipframe.sources.tables import read_if_written
 from clipframe.functions.text import norm_tag
 from clipframe.operators.engagement import counted_events, valid_ratings
 from clipframe.session import work_path
@@ -48,10 +49,8 @@ class CounterStore:
         return posixpath.join(self.root, *parts)
 
     def _log(self) -> list:
-        try:
-            return self.spark.read.parquet(self._p("log")).orderBy("version").collect()
-        except Exception:
-            return []
+        log = read_if_written(self.spark, self._p("log"))
+        return [] if log is None else log.orderBy("version").collect()
 
     def snapshot(self) -> DataFrame | None:
         log = self._log()
@@ -193,13 +192,13 @@ def delete_ratings(ratings: DataFrame, videos: Sequence[str] = (), pairs: Sequen
         out = out.filter(~F.coalesce(F.col("videoid").isin(list(videos)), F.lit(False)))
     if pairs:
         keys = spark.createDataFrame(list(pairs), "videoid string, userid string")
-        out = out.join(F.broadcast(keys), ["videoid", "userid"], "left_anti")
+        out = out.join(keys, ["videoid", "userid"], "left_anti")
     if ranges:
         rng = spark.createDataFrame(list(ranges), "videoid string, lo string, hi string").select(
             F.col("videoid").alias("r_vid"), F.col("lo").cast("timestamp").alias("lo"),
             F.col("hi").cast("timestamp").alias("hi"))
         cond = (out["videoid"] == rng["r_vid"]) & (out["rating_date"] >= rng["lo"]) & (out["rating_date"] < rng["hi"])
-        out = out.join(F.broadcast(rng), cond, "left_anti")
+        out = out.join(rng, cond, "left_anti")
     return out
 
 

@@ -21,12 +21,17 @@ from clipframe.sources.tables import Tables
 AS_OF = "2024-07-01 00:00:00"
 
 
-def extract_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cat.extract_tags(Tables(spark, base_dir).videos)
+# Words that many of the catalogue's own tags use.
+KEYWORDS = ("replica", "shard", "quorum", "ledger", "tombstone", "gossip", "compaction", "partition", "cluster", "schema",
+            "stream", "index", "token", "cache", "latency", "ring", "backup", "kernel")
+
+
+def extract_tags(spark: SparkSession, base_dir: str, keywords=KEYWORDS) -> DataFrame:
+    return cat.extract_tags(Tables(spark, base_dir).videos, keywords)
 
 
 def _keyword_sql(text: str) -> str:
-    kws = ", ".join(f"'{k}'" for k in cat.DEFAULT_KEYWORDS)
+    kws = ", ".join(f"'{k}'" for k in KEYWORDS)
     found = f"list_sort(list_distinct(list_transform(list_filter([{kws}], lambda k: contains({text}, k)), " \
             "lambda k: replace(k, ' ', '_'))))"
     return f"CASE WHEN len({found}) > 0 THEN {found} ELSE ['database'] END"
@@ -190,10 +195,10 @@ SELECT video_id, source, source_rank, collected_at, reason IS NULL AS valid, rea
 """
 
 
-def build_catalog_from_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_catalog_from_staged(spark: SparkSession, base_dir: str, keywords=KEYWORDS) -> DataFrame:
     """Validate, merge and normalise collector records; writes the videos
     table keyed by videoid and keeps invalid records aside."""
-    catalog, rejected = cat.build_catalog(Tables(spark, base_dir).staged_videos)
+    catalog, rejected = cat.build_catalog(Tables(spark, base_dir).staged_videos, keywords)
     save_and_reload(spark, rejected.select("video_id", "source", "source_rank", "collected_at", "reason"),
                     "staged_rejects")
     return save_and_reload(spark, catalog, "catalog_videos", keys=["videoid"])
@@ -220,14 +225,14 @@ FROM videos WHERE coalesce(contains(lower(name), 'data'), false) OR coalesce(con
 
 
 def tagged_recent_videos(spark: SparkSession, base_dir: str, tags=("replica",), language: str | None = "en",
-                         days: int = 365, as_of: str = AS_OF) -> DataFrame:
+                         days: int = 30, as_of: str = AS_OF) -> DataFrame:
     return cat.tagged_recent_videos(Tables(spark, base_dir).videos, tags, as_of, language, days)
 
 
 TAGGED_RECENT_VIDEOS_SQL = f"""
 SELECT videoid, name, language, added_date FROM videos
 WHERE list_contains(list_transform(tags, lambda x: lower(trim(x))), 'replica') AND language = 'en'
-  AND added_date > TIMESTAMP '{AS_OF}' - INTERVAL 365 DAY
+  AND added_date > TIMESTAMP '{AS_OF}' - INTERVAL 30 DAY
 """
 
 

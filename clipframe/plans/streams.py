@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipframe.plans.catalog import KEYWORDS
 from clipframe.sources.tables import read_table, table_location
 from clipframe.streaming import jobs
 
@@ -66,4 +67,4 @@ FROM comments
 
 
 def stream_staged_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.run_staged_records(spark, *_src(spark, base_dir, "staged_videos"))
+    return jobs.run_staged_records(spark, *_src(spark, base_dir, "staged_videos"), keywords=KEYWORDS)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipframe.sources.tables import read_if_written
 from clipframe.functions.text import utrim
 from clipframe.functions.time import timeuuid_time
 from clipframe.operators.catalog import catalog_rows, staged_check
@@ -52,10 +53,8 @@ class KeyedTableSink:
         return posixpath.join(self.root, *parts)
 
     def committed(self) -> list[int]:
-        try:
-            return sorted(r["batch_id"] for r in self.spark.read.parquet(self._p("log")).collect())
-        except Exception:
-            return []
+        log = read_if_written(self.spark, self._p("log"))
+        return [] if log is None else sorted(r["batch_id"] for r in log.collect())
 
     def current(self) -> DataFrame | None:
         done = self.committed()
@@ -178,11 +177,12 @@ def run_engagement_windows(spark: SparkSession, source_path: str, schema: T.Stru
 
 
 def run_staged_records(spark: SparkSession, source_path: str, schema: T.StructType,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = None, *, keywords: Sequence[str]) -> DataFrame:
     """Collector records as they land: invalid ones are set aside with
     their reason, the preferred record per external id is kept in state,
     and the catalogue table is upserted by external id with a videoid
-    derived from it (stable across batches and restarts)."""
+    derived from it (stable across batches and restarts).  Tags are the
+    ``keywords`` found in title and description."""
     root = _job_root(spark, "staged_records", source_path)
     rejects = posixpath.join(root, "rejects")
     src = stream_source(spark, source_path, schema, max_files)
@@ -195,7 +195,7 @@ def run_staged_records(spark: SparkSession, source_path: str, schema: T.StructTy
     _run(src.writeStream.foreachBatch(write_rejects), posixpath.join(root, "rejects_checkpoint"))
     cols = ["youtube_id", "videoid", "name", "description", "added_date", "tags", "category"]
     return _keyed_job(spark, "staged_records", source_path, schema, staged_choice_stream, ["youtube_id"],
-                      finish=lambda b: catalog_rows(b).select(*cols), max_files=max_files)
+                      finish=lambda b: catalog_rows(b, keywords).select(*cols), max_files=max_files)
 
 
 def run_comment_fanout(spark: SparkSession, source_path: str, schema: T.StructType,
@@ -217,8 +217,8 @@ def run_comment_fanout(spark: SparkSession, source_path: str, schema: T.StructTy
 
     _run(src.writeStream.foreachBatch(write), posixpath.join(root, "checkpoint"))
     cols = ["commentid", "videoid", "userid", "comment", "sentiment_score", "comment_time"]
-    try:
-        return spark.read.parquet(by_video).select(*cols)
-    except Exception:
-        return spark.createDataFrame([], "commentid string, videoid string, userid string, comment string, "
-                                         "sentiment_score float, comment_time timestamp")
+    written = read_if_written(spark, by_video)
+    if written is None:
+        written = spark.createDataFrame([], "commentid string, videoid string, userid string, comment string, "
+                                            "sentiment_score float, comment_time timestamp")
+    return written.select(*cols)

@@ -3,6 +3,7 @@ checkpoint, replayed copies; the final tables must equal the batch twins."""
 
 from __future__ import annotations
 
+from functools import partial
 import os
 import tempfile
 
@@ -96,8 +97,9 @@ def test_comment_fanout_never_duplicates(spark, small_dir, stage):
 
 def test_staged_records_stream_equals_batch_build(spark, small_dir, stage):
     s = read_table(spark, small_dir, "staged_videos")
-    out = run_in_two_sessions(jobs.run_staged_records, spark, s, "collected_at", stage)
-    batch, _ = cat.build_catalog(s)
+    keywords = ["replica", "data"]
+    out = run_in_two_sessions(partial(jobs.run_staged_records, keywords=keywords), spark, s, "collected_at", stage)
+    batch, _ = cat.build_catalog(s, keywords)
     cols = out.columns
     assert diff_rows([tuple(x) for x in out.collect()], [tuple(x) for x in batch.select(*cols).collect()]) == []
 
