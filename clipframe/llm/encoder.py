@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -124,3 +125,9 @@ class Encoder:
             self.used += keep
         at[new], size[new] = places[order], sizes[order]
         return at, size, pool
+
+
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> Encoder:
+    """The process's encoder, so that later tasks find its pieces known."""
+    return Encoder(definition)

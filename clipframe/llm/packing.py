@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clipframe.llm import frames
 from clipframe.llm.cutting_stock import plan_sequences
-from clipframe.llm.encoder import Encoder
+from clipframe.llm.encoder import encoder_for
 from clipframe.llm.running import hashed, running_total
 from clipframe.llm.tokens import END_ID, with_end
 
@@ -27,11 +27,11 @@ def document_pieces(docs: DataFrame, definition: str, size: int = SEQUENCE, end_
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = encoder_for(shared.value)
         for b in batches:
             for at, ids, ends in encoder.encode(b.column(1)):
                 ids, ends = with_end(ids, ends, end_id)
-                ids = ids.astype("<u4")
+                ids = ids.astype("<i4", copy=False)
                 n = np.diff(ends)
                 pieces = -(-n // size)
                 of = np.repeat(np.arange(len(n)), pieces)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clipframe.llm.encoder import Encoder
+from clipframe.llm.encoder import encoder_for
 
 END_ID = 0
 
@@ -48,7 +48,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before, part = Encoder(shared.value), 0, TaskContext.get().partitionId()
+        encoder, before, part = encoder_for(shared.value), 0, TaskContext.get().partitionId()
         for b in batches:
             for at, ids, ends in encoder.encode(b.column(1)):
                 ids, ends = with_end(ids, ends, end_id)
@@ -86,7 +86,7 @@ def with_checksums(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             lists = b.column(b.num_columns - 1)
-            flat, ends = lists.values.to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_numpy()
+            flat, ends = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy()
             sums = [zlib.crc32(flat[i:j]) for i, j in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(sums, pa.int64())], [*keep, "ids_crc32"])
 
