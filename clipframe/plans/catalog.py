@@ -30,6 +30,38 @@ def extract_tags(spark: SparkSession, base_dir: str, keywords=KEYWORDS) -> DataF
     return cat.extract_tags(Tables(spark, base_dir).videos, keywords)
 
 
+def tag_counter_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags whose stored counter went wrong, for a repair run."""
+    t = Tables(spark, base_dir)
+    return tg.tag_counter_drift(t.tag_counter_updates, t.videos)
+
+
+TAG_COUNTER_DRIFT_SQL = f"""
+WITH s AS (SELECT lower(trim(tag)) AS tag, sum(delta)::BIGINT AS stored_count
+           FROM (SELECT DISTINCT update_id, tag, delta FROM tag_counter_updates) WHERE trim(tag) <> '' GROUP BY 1),
+c AS (SELECT tag, count(*) AS n FROM (SELECT unnest({TAG_SET_SQL}) AS tag FROM videos) GROUP BY tag)
+SELECT tag, stored_count, coalesce(n, 0) AS counted_videos, coalesce(n, 0) - coalesce(stored_count, 0) AS drift
+FROM s FULL JOIN c USING (tag) WHERE coalesce(n, 0) <> coalesce(stored_count, 0)
+"""
+
+
+def search_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the search box offers for each typed prefix; writes the table."""
+    return save_and_reload(spark, tg.search_suggestions(Tables(spark, base_dir).videos), "search_suggestions",
+                           keys=["prefix"], order=["prefix", "rank"])
+
+
+SEARCH_SUGGESTIONS_SQL = r"""
+WITH t AS (SELECT unnest(list_distinct(flatten(list_transform(
+                    list_filter(list_prepend(name, coalesce(tags, [])), lambda x: x IS NOT NULL),
+                    lambda x: regexp_extract_all(lower(x), '[\p{L}\p{M}\p{Nd}_]+'))))) AS term FROM videos),
+c AS (SELECT term, count(*) AS videos FROM t GROUP BY term HAVING count(*) * 10 >= (SELECT count(*) FROM videos)),
+p AS (SELECT term, videos, unnest(list_transform(range(1, length(term) + 1), lambda n: substring(term, 1, n))) AS prefix FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY prefix ORDER BY videos DESC, term) AS rank FROM p)
+SELECT prefix, term, videos, rank::INT AS rank FROM r WHERE rank <= 5
+"""
+
+
 def _keyword_sql(text: str) -> str:
     kws = ", ".join(f"'{k}'" for k in KEYWORDS)
     found = f"list_sort(list_distinct(list_transform(list_filter([{kws}], lambda k: contains({text}, k)), " \

@@ -9,6 +9,7 @@ from clipframe.operators import catalog as cat
 from clipframe.operators import changes as chg
 from clipframe.operators import engagement as eng
 from clipframe.operators import quality as q
+from clipframe.operators import query_tables as qt
 from clipframe.operators import recommend as rec
 from clipframe.operators import tags as tg
 from clipframe.session import ensure_checkpoint_dir, table_path
@@ -24,6 +25,18 @@ def apply_video_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return save_and_reload(spark, out, "videos_snapshot", keys=["videoid"])
 
 
+def sync_query_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What to insert, update and delete in the by-tag and by-user tables after
+    the change log; writes both tables as they are with the changes applied."""
+    t = Tables(spark, base_dir)
+    touched = t.videos.join(t.video_changes.select("videoid"), "videoid", "left_semi")
+    changes = save_and_reload(spark, qt.query_table_changes(touched, chg.apply_video_changes(touched, t.video_changes)),
+                              "query_table_changes", keys=["table_name", "partition_key"])
+    synced = qt.apply_query_table_changes(qt.query_tables(t.videos), changes)
+    write_table(synced, table_path(spark, "query_tables"), partition_by=["table_name"], order=["table_name", "partition_key"])
+    return changes
+
+
 # The derived tables, their source operators and keys.
 def _derived(videos, users, ratings, comments, events) -> dict[str, tuple[DataFrame, list[str]]]:
     return {

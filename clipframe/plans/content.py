@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipframe.operators import documents as doc
 from clipframe.operators import engagement as eng
+from clipframe.operators import exports as ex
 from clipframe.operators import search as srch
 from clipframe.operators import transcripts as tr
+from clipframe.session import table_path
 from clipframe.sources.sinks import save_and_reload
-from clipframe.sources.tables import Tables
+from clipframe.sources.tables import Tables, table_location
 
 
 def _chosen(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,8 +116,6 @@ def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_video_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nested video documents (stats and ratings as objects, the vector as
     ``$vector``); written as JSON documents without their null fields."""
-    from clipframe.session import table_path
-
     docs = _documents(spark, base_dir)
     (docs.repartition("_id").write.mode("overwrite").option("ignoreNullFields", True)
      .json(table_path(spark, "video_documents")))
@@ -171,3 +173,25 @@ def more_like_this(spark: SparkSession, base_dir: str, m: int = 10, k: int = 5)
     """Similar videos for every video, over the keyword index."""
     v = Tables(spark, base_dir).videos
     return srch.more_like_this(v, srch.term_index(v), None, m, k)
+
+
+def load_document_collections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users, comments, tags and ratings as JSON documents, written with one
+    folder per collection."""
+    t = Tables(spark, base_dir)
+    return save_and_reload(spark, ex.document_collections(t.users, t.comments, t.videos, t.ratings), "collections",
+                           partition_by=["collection"])
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the collected videos as documents, skipping those that an
+    earlier run over the same table wrote, and list them all."""
+    source = hashlib.sha1(table_location(base_dir, "staged_videos").encode()).hexdigest()[:12]
+    return ex.export_documents(spark, Tables(spark, base_dir).staged_videos, table_path(spark, f"documents-{source}"))
+
+
+DOCUMENT_MANIFEST_SQL = f"""
+WITH {CHOSEN_CTE}
+SELECT video_id, title, published_at, coalesce(transcript.available, false) AS has_transcript, video_id || '.json' AS file
+FROM chosen
+"""

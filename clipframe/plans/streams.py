@@ -43,6 +43,22 @@ FROM ratings WHERE rating BETWEEN 1 AND 5 GROUP BY videoid, userid
 """
 
 
+def stream_rating_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run_rating_counters(spark, *_src(spark, base_dir, "ratings"))
+
+
+STREAM_RATING_COUNTERS_SQL = """
+SELECT videoid, count(*) AS rating_counter, sum(rating)::BIGINT AS rating_total
+FROM (SELECT videoid, userid, max_by(rating, (rating_date, rating)) AS rating
+      FROM ratings WHERE rating BETWEEN 1 AND 5 AND videoid IS NOT NULL GROUP BY videoid, userid)
+GROUP BY videoid
+"""
+
+
+def stream_tag_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.run_tag_counters(spark, read_table(spark, base_dir, "videos"), *_src(spark, base_dir, "video_changes"))
+
+
 def stream_failed_logins(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_failed_logins(spark, *_src(spark, base_dir, "user_activity"))
 

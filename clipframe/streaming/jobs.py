@@ -23,7 +23,9 @@ from clipframe.sources.tables import read_if_written
 from clipframe.functions.text import utrim
 from clipframe.functions.time import timeuuid_time
 from clipframe.operators.catalog import catalog_rows, staged_check
-from clipframe.session import work_path
+from clipframe.operators.changes import apply_video_changes
+from clipframe.operators.tags import tag_counts
+from clipframe.session import ensure_checkpoint_dir, work_path
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -61,12 +63,17 @@ class KeyedTableSink:
         return self.spark.read.parquet(self._p(f"v{done[-1]}")) if done else None
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Replace the rows whose keys ``batch`` has.  It is read twice, so pass
+        a checkpointed one where it is costly or keeps streaming state."""
         done = self.committed()
         if batch_id in done:
             return
         prev = self.current()
-        rows = batch if prev is None else prev.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(
-            batch.select(*prev.columns))
+        rows = batch
+        if prev is not None:
+            new = batch.select(*(F.col(k).alias(f"_{k}") for k in self.keys))
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys]
+            rows = prev.join(new, same, "left_anti").unionByName(batch.select(*prev.columns))
         rows.repartition(*self.keys).write.mode("overwrite").parquet(self._p(f"v{batch_id}"))
         (self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self._p("log")))
 
@@ -135,12 +142,13 @@ def staged_choice_stream(staged: DataFrame) -> DataFrame:
 
 def _keyed_job(spark: SparkSession, name: str, source_path: str, schema: T.StructType, transform, keys,
                finish=None, max_files: int | None = None) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     root = _job_root(spark, name, source_path)
     sink = KeyedTableSink(spark, posixpath.join(root, "table"), keys)
     stream = transform(stream_source(spark, source_path, schema, max_files))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sink.upsert(finish(batch) if finish else batch, batch_id)
+        sink.upsert((finish(batch) if finish else batch).checkpoint(), batch_id)
 
     _run(stream.writeStream.outputMode("update").foreachBatch(write), posixpath.join(root, "checkpoint"))
     out = sink.current()
@@ -161,6 +169,69 @@ def run_latest_ratings(spark: SparkSession, source_path: str, schema: T.StructTy
                       max_files=max_files)
 
 
+def run_rating_counters(spark: SparkSession, source_path: str, schema: T.StructType,
+                        max_files: int | None = None) -> DataFrame:
+    """Rating counter and total per video from each user's current vote.
+
+    A batch first updates the table of current votes, then recounts the videos
+    it touched; either step can be repeated, so a batch that failed between
+    them is made good when it runs again.
+    """
+    ensure_checkpoint_dir(spark)
+    root = _job_root(spark, "rating_counters", source_path)
+    votes = KeyedTableSink(spark, posixpath.join(root, "votes"), ["videoid", "userid"])
+    totals = KeyedTableSink(spark, posixpath.join(root, "table"), ["videoid"])
+    stream = latest_ratings_stream(stream_source(spark, source_path, schema, max_files).filter("videoid is not null"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.checkpoint()
+        votes.upsert(batch, batch_id)
+        touched = votes.current().join(batch.select("videoid").distinct(), "videoid", "left_semi")
+        totals.upsert(touched.groupBy("videoid").agg(
+            F.count("*").alias("rating_counter"), F.sum("rating").cast("long").alias("rating_total")).checkpoint(), batch_id)
+
+    _run(stream.writeStream.outputMode("update").foreachBatch(write), posixpath.join(root, "checkpoint"))
+    out = totals.current()
+    return spark.createDataFrame([], "videoid string, rating_counter long, rating_total long") if out is None else out
+
+
+def run_tag_counters(spark: SparkSession, videos: DataFrame, source_path: str, schema: T.StructType,
+                     max_files: int | None = None) -> DataFrame:
+    """Videos per tag, starting from ``videos`` and kept current as changes of
+    the catalogue arrive.
+
+    The changes are kept in arrival order by batch.  Each batch replays the
+    history of the videos it touches without and with its own changes, and adds
+    the difference in tag counts, so changes that arrive late still take their
+    place in their video's history.
+    """
+    ensure_checkpoint_dir(spark)
+    root = _job_root(spark, "tag_counters", source_path)
+    log = posixpath.join(root, "changes")
+    counters = KeyedTableSink(spark, posixpath.join(root, "table"), ["tag"])
+    counters.upsert(tag_counts(videos), -1)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in counters.committed():
+            return
+        batch.write.mode("overwrite").parquet(posixpath.join(log, f"batch_id={batch_id}"))
+        history = spark.read.parquet(log)
+        touched = history.filter(F.col("batch_id") == batch_id).select("videoid").distinct()
+        history = history.filter(F.col("batch_id") <= batch_id).join(touched, "videoid", "left_semi").checkpoint()
+        base = videos.join(touched, "videoid", "left_semi").checkpoint()
+        before = tag_counts(apply_video_changes(base, history.filter(F.col("batch_id") < batch_id)))
+        after = tag_counts(apply_video_changes(base, history))
+        moved = (after.unionByName(before.withColumn("count", -F.col("count"))).groupBy("tag")
+                 .agg(F.sum("count").alias("more")).filter("more != 0"))
+        changed = moved.join(counters.current(), "tag", "left").select(
+            "tag", (F.coalesce("count", F.lit(0)) + F.col("more")).alias("count")).checkpoint()
+        counters.upsert(changed, batch_id)
+
+    _run(stream_source(spark, source_path, schema, max_files).writeStream.foreachBatch(write),
+         posixpath.join(root, "checkpoint"))
+    return counters.current().filter("count > 0")
+
+
 def run_failed_logins(spark: SparkSession, source_path: str, schema: T.StructType,
                       max_files: int | None = None) -> DataFrame:
     return _keyed_job(spark, "failed_logins", source_path, schema, failed_logins_stream, ["email"],
