@@ -59,11 +59,6 @@ def clean_text(c: Column | str) -> Column:
     return F.trim(out)
 
 
-def contains_ci(c: Column | str, term: str) -> Column:
-    """Case-insensitive literal substring test (``lower`` on both sides)."""
-    return F.contains(F.lower(_col(c)), F.lower(F.lit(term)))
-
-
 def truncate_words(c: Column | str, n: int, note: str = "\n\n[Transcript truncated for length]") -> Column:
     """Keep texts of at most ``n`` words; longer ones become their first ``n``
     words joined by single spaces followed by ``note``."""

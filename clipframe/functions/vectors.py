@@ -85,10 +85,6 @@ def cosine(a: Column | str, b: Column | str, width: int, a_norm: Column | None =
     return F.when((an > 0) & (bn > 0), dot(a, b, width) / (an * bn))
 
 
-def to_double_array(a: Column | str, width: int) -> Column:
-    return F.array(*[_el(_col(a), i) for i in range(width)])
-
-
 def scale(a: Column | str, factor: Column, width: int) -> Column:
     """Element-wise ``a * factor`` as ``array<double>``."""
     x = _col(a)

@@ -174,11 +174,6 @@ def videos_by_ids(videos: DataFrame, ids: Sequence[str] | None = None,
     return out.select("videoid", "userid", "name", "added_date", "category")
 
 
-def videos_by_key_table(videos: DataFrame, keys: DataFrame, column: str = "videoid") -> DataFrame:
-    """Lookups for a key table of any size: a semi-join on ``column``."""
-    return videos.join(keys.select(column).distinct(), column, "left_semi")
-
-
 def mention_search(videos: DataFrame, term: str) -> DataFrame:
     """Videos whose name or description contains ``term``, ignoring case."""
     t = F.lit(term.lower())
@@ -239,7 +234,3 @@ def user_upload_feed(videos: DataFrame) -> DataFrame:
         "userid", "videoid", "added_date", "name", "preview_image_location")
     numbered = row_number_within(v, ["userid"], [F.col("added_date").desc_nulls_last(), F.col("videoid").asc()])
     return numbered.select("userid", "position", "videoid", "added_date", "name", "preview_image_location")
-
-
-def first_char_trimmed(c: Column) -> Column:
-    return F.substring(utrim(c), 1, 1)

@@ -202,11 +202,6 @@ def delete_ratings(ratings: DataFrame, videos: Sequence[str] = (), pairs: Sequen
     return out
 
 
-def delete_by_table(ratings: DataFrame, deletes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Delete by a key table of any size (a shuffle anti-join)."""
-    return ratings.join(deletes.select(*keys).distinct(), list(keys), "left_anti")
-
-
 DEFAULT_TTL_POLICY = {"login": 7 * 86400, "login_failed": 7 * 86400, "search": 365 * 86400}
 DEFAULT_TTL_SECONDS = 180 * 86400
 
@@ -235,7 +230,3 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     rest = [c for c in df.columns if c not in keys and c not in order]
     best = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_b"))
     return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in list(order) + rest]).select(df.columns)
-
-
-def rank_rows(df: DataFrame, keys: Sequence[str], order) -> DataFrame:
-    return df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

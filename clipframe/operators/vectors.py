@@ -373,17 +373,3 @@ def semantic_search(videos: DataFrame, query_text: str, encoder: Callable, k: in
     emb = embed(videos.select("videoid", text_col), text_col, encoder, dim, "vec").filter(F.col("vec").isNotNull())
     scored = emb.select("videoid", vf.cosine_const("vec", qv).alias("score")).filter(F.col("score").isNotNull())
     return ranked(scored, [F.col("score").desc(), F.col("videoid").asc()], k)
-
-
-def query_vector_of(videos: DataFrame, videoid: str | None = None, width: int = WIDTH) -> list[float] | None:
-    """The 'ok' vector of one video (the smallest id when none is named),
-    as a query for single-query searches."""
-    ok = ok_vectors(videos).filter(F.col("norm") > 0)
-    if videoid is not None:
-        ok = ok.filter(F.col("videoid") == videoid)
-    row = ok.orderBy("videoid").select("vec").first()
-    return [float(x) for x in row["vec"]] if row else None
-
-
-def cosine_col(a: Column, b: Column, width: int = WIDTH) -> Column:
-    return vf.cosine(a, b, width)

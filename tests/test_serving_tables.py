@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,8 @@ def test_documents_have_ids_and_no_nulls(spark, tables):
         assert parsed["_id"] == d._id and None not in parsed.values()
         by.setdefault(d.collection, {})[d._id] = parsed
     assert all(u["roles"] == "" for u in by["users"].values())
+    assert all(re.fullmatch(r"[-\d]{10}T[:\d]{8}\.\d{3}Z", v["rating_date"]) for v in by["video_ratings"].values() if "rating_date" in v)
+    assert any("rating_date" in v for v in by["video_ratings"].values())
     assert {t: v["usage"]["count"] for t, v in by["tags"].items()} == {r[0]: r[1] for r in tag_counts(tables.videos).collect()}
     scores = {c.commentid: c.sentiment_score for c in tables.comments.collect()}
     assert all(v.get("sentiment_score") == pytest.approx(scores[k], rel=1e-6) for k, v in by["comments"].items()
