@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipframe.functions.ids import name_uuid
-from clipframe.functions.text import is_blank, norm_tag, utrim
+from clipframe.functions.text import is_blank, norm_tag
 from clipframe.functions.time import as_instant, utc_day
 from clipframe.operators.engagement import ranked
 
