@@ -88,29 +88,34 @@ def prefix_size(n: int, percent: int) -> int:
 def signatures(docs: DataFrame, loads: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """For each row of ``docs(doc_id, text)``: a number of its own (``row``),
     the size ``n`` of its set, two sums that tell sets apart, its ``rarest``
-    elements (those of the prefix, and half as many more), and a hash of these."""
-    shared = docs.sparkSession.sparkContext.broadcast(loads)
+    elements (those of the prefix, and half as many more), a hash of these
+    (``start``), and the last one's place in the order of all elements (``end``)."""
+    ranks = np.empty(len(loads), np.uint64)
+    ranks[np.argsort(loads, kind="stable")] = np.arange(len(loads), dtype=np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        down = np.uint64(64 - LOAD_BITS)
+        down, low = np.uint64(64 - LOAD_BITS), np.uint64((1 << 64 - LOAD_BITS) - 1)
         for b in batches:
-            n, one, two, start, rarest = [], [], [], [], []
+            n, one, two, start, end, rarest = [], [], [], [], [], []
             for x in shingle_sets(b.column(1), words):
                 h = mix(x)
-                x = x[np.lexsort((x, shared.value[(x >> down).astype(np.int64)]))[:3 * prefix_size(len(x), percent) // 2]]
+                order = shared.value[(x >> down).astype(np.int64)] << down | x & low
+                x = x[(first := np.argsort(order))[:3 * prefix_size(len(x), percent) // 2]]
+                end.append(int(order[first[len(x) - 1]]) - (1 << 63) if len(x) else 0)
                 n.append(len(h))
                 one.append(signed_sum(h))
                 two.append(signed_sum(h * h))
                 start.append(signed_sum(mix(x) * np.arange(1, 2 * len(x), 2, dtype=np.uint64)))
                 rarest.append(x.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(n))), b.column(0), *(pa.array(x, pa.int64()) for x in (n, one, two, start)),
-                 pa.array(rarest, pa.list_(pa.int64()))], ["row", "doc_id", "n", "one", "two", "start", "rarest"])
+                [pa.array(np.arange(row, row + len(n))), b.column(0), *(pa.array(x, pa.int64()) for x in (n, one, two, start, end)),
+                 pa.array(rarest, pa.list_(pa.int64()))], ["row", "doc_id", "n", "one", "two", "start", "end", "rarest"])
             row += len(n)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n long, one long, two long, start long, rarest array<long>")
+        run, "row long, doc_id long, n long, one long, two long, start long, end long, rarest array<long>")
 
 
 def signed_sum(hashes: np.ndarray) -> int:
@@ -160,11 +165,15 @@ def find_links(docs: DataFrame, classes: DataFrame, index: DataFrame, words: int
     """Links ``a``, ``b`` between classes that together reach the same
     components as all links do."""
     sets = class_sets(docs, classes.join(index.select("node").distinct(), "node").select("node", "least", "n", "one"), words)
-    can = lambda x, y: enough(percent, F.least(f"{x}.after", f"{y}.after"), F.col(f"{x}.n"), F.col(f"{y}.n"))
+    # Elements that only one list has can be in the other set beyond its list's
+    # end.  So they count for the list that ends first, and only places for the other.
+    most = lambda x, y: F.least(f"{x}.after", f"{y}.left")
+    can = lambda x, y: enough(percent, F.when(F.col(f"{x}.end") < F.col(f"{y}.end"), most(x, y)).otherwise(most(y, x)),
+                              F.col(f"{x}.n"), F.col(f"{y}.n"))
 
     # The member with the fewest elements of its own stands for each bucket.
     first = index.groupBy("element").agg(F.min(F.struct(
-        (F.col("n") - F.col("common")).alias("own"), "node", "n", "after")).alias("y"))
+        (F.col("n") - F.col("common")).alias("own"), "node", "n", "after", "left", "end")).alias("y"))
     pairs = index.alias("x").join(first, "element").where(F.col("x.node") != F.col("y.node")).where(can("x", "y"))
     stars = stored(verified(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), sets, percent), "stars")
 
@@ -183,10 +192,11 @@ def find_links(docs: DataFrame, classes: DataFrame, index: DataFrame, words: int
 
 def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The prefix elements that may link classes: ``element``, ``node``, the
-    set's size ``n``, how many of its elements others can have (``common``),
-    and how many a set can have that shares this one first (``after``)."""
+    set's size ``n``, how many of its elements others can have (``common``), how
+    many a set can have that shares this one first (``after``), how many there
+    are from this one on (``left``), and where the set's list ends (``end``)."""
     groups = stored(rows.where("n > 0").groupBy("n", "start").agg(
-        F.min("row").alias("group"), F.any_value("rarest").alias("rarest"),
+        F.min("row").alias("group"), F.any_value("rarest").alias("rarest"), F.any_value("end").alias("end"),
         F.when(F.min("one") == F.max("one"), 1).otherwise(2).alias("members")), "groups")
     often = lambda index: index.groupBy("element").agg(F.sum("members").alias("times")).where("times > 1").select("element")
     shared = stored(often(groups.select("members", F.explode("rarest").alias("element"))), "shared")
@@ -212,10 +222,10 @@ def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFr
                 .where(100 * F.col("common") >= percent * F.col("size")).select("group", "common"))
         index = index.drop("common").join(kept, "group")
         shared = often(index)
-    members = classes.select("node", "n", "start").join(groups.select("n", "start", "group"), ["n", "start"]).select("group", "node")
+    members = classes.select("node", "n", "start").join(groups.select("n", "start", "group", "end"), ["n", "start"]).select("group", "node", "end")
     earlier = F.row_number().over(Window.partitionBy("group").orderBy("place")) - 1  # a text's own elements
-    index = index.withColumn("after", F.col("common") - earlier).where(100 * F.col("place") < (100 - percent) * F.col("n") + 100)
-    return stored(index.join(members, "group").select("element", "node", "n", "common", "after"), "index")
+    index = index.withColumns({"after": F.col("common") - earlier, "left": F.col("n") - F.col("place")}).where(100 * F.col("place") < (100 - percent) * F.col("n") + 100)
+    return stored(index.join(members, "group").select("element", "node", "n", "common", "after", "left", "end"), "index")
 
 
 def class_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:

@@ -84,6 +84,27 @@ def test_near_duplicates_equal_brute_force(docs, rows, words, percent):
     assert sorted(map(tuple, got)) == sorted((r[0], len(sets[r[0]]), top(r[0])) for r in rows)
 
 
+def linked_pairs(spark, pairs, words, percent):
+    """Which of ``pairs`` of texts get one component; text i of a pair has doc_id 2 * pair + i."""
+    made = [row(2 * k + i, t) for k, pair in enumerate(pairs) for i, t in enumerate(pair)]
+    got = jaccard_join.link_near_duplicates(spark.createDataFrame(made, COLUMNS), words, percent)
+    return {r.doc_id // 2 for r in got.collect() if r.doc_id % 2 and r.component_id == r.doc_id - 1}
+
+
+@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
+def test_texts_link_with_text_added(spark, words, percent):
+    """Made-up texts, each with a copy that has more words at its end."""
+    pairs = []
+    for n in (100, 300, 900):
+        for share in range(percent - 2, 100, 2):
+            for _ in range(4):
+                w = [f"w{len(pairs)}x{i}" for i in range(100 * n // share + words - 1)]
+                pairs.append((" ".join(w[:n + words - 1]), " ".join(w)))
+    sets = [(shingles(a, words), shingles(b, words)) for a, b in pairs]
+    want = {k for k, (a, b) in enumerate(sets) if 100 * len(a & b) >= percent * len(a | b)}
+    assert 0 < len(want) < len(pairs) and linked_pairs(spark, pairs, words, percent) == want
+
+
 def test_one_of_each_near_duplicate_stays(docs):
     kept = jaccard_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
