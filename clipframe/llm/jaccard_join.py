@@ -85,6 +85,13 @@ def prefix_size(n: int, percent: int) -> int:
     return (100 - percent) * n // 100 + 1
 
 
+def list_size(n: int, percent: int) -> int:
+    """How many of a set's first elements are looked at: those of the prefix and
+    half as many more, rounded up.  Rounded down, short sets that link could
+    seem to have too many elements of their own."""
+    return -(-3 * prefix_size(n, percent) // 2)
+
+
 def signatures(docs: DataFrame, loads: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """For each row of ``docs(doc_id, text)``: a number of its own (``row``),
     the size ``n`` of its set, two sums that tell sets apart, its ``rarest``
@@ -102,7 +109,7 @@ def signatures(docs: DataFrame, loads: np.ndarray, words: int = WORDS, percent:
             for x in shingle_sets(b.column(1), words):
                 h = mix(x)
                 order = shared.value[(x >> down).astype(np.int64)] << down | x & low
-                x = x[(first := np.argsort(order))[:3 * prefix_size(len(x), percent) // 2]]
+                x = x[(first := np.argsort(order))[:list_size(len(x), percent)]]
                 end.append(int(order[first[len(x) - 1]]) - (1 << 63) if len(x) else 0)
                 n.append(len(h))
                 one.append(signed_sum(h))

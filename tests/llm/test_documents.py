@@ -105,6 +105,19 @@ def test_texts_link_with_text_added(spark, words, percent):
     assert 0 < len(want) < len(pairs) and linked_pairs(spark, pairs, words, percent) == want
 
 
+@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
+def test_short_texts_link(spark, words, percent):
+    """Made-up texts of all small sizes, each with longer copies of itself."""
+    pairs = []
+    for n in range(1, 41):
+        for m in range(n + 1, 100 * n // percent + 2):
+            w = [f"w{len(pairs)}x{i}" for i in range(m + words - 1)]
+            pairs += [(" ".join(w[:n + words - 1]), " ".join(w))]
+    sets = [(shingles(a, words), shingles(b, words)) for a, b in pairs]
+    want = {k for k, (a, b) in enumerate(sets) if 100 * len(a & b) >= percent * len(a | b)}
+    assert 0 < len(want) < len(pairs) and linked_pairs(spark, pairs, words, percent) == want
+
+
 def test_one_of_each_near_duplicate_stays(docs):
     kept = jaccard_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
