@@ -93,10 +93,11 @@ def list_size(n: int, percent: int) -> int:
 
 
 def signatures(docs: DataFrame, loads: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """For each row of ``docs(doc_id, text)``: a number of its own (``row``),
-    the size ``n`` of its set, two sums that tell sets apart, its ``rarest``
-    elements (those of the prefix, and half as many more), a hash of these
-    (``start``), and the last one's place in the order of all elements (``end``)."""
+    """For each row of ``docs(doc_id, text)``: a number of its own (``row``), a
+    hash of its text (``content``), the size ``n`` of its set, two sums that
+    tell sets apart, its ``rarest`` elements (those of the prefix, and half as
+    many more), a hash of these (``start``), and the last one's place in the
+    order of all elements (``end``)."""
     ranks = np.empty(len(loads), np.uint64)
     ranks[np.argsort(loads, kind="stable")] = np.arange(len(loads), dtype=np.uint64)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -117,12 +118,12 @@ def signatures(docs: DataFrame, loads: np.ndarray, words: int = WORDS, percent:
                 start.append(signed_sum(mix(x) * np.arange(1, 2 * len(x), 2, dtype=np.uint64)))
                 rarest.append(x.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(n))), b.column(0), *(pa.array(x, pa.int64()) for x in (n, one, two, start, end)),
-                 pa.array(rarest, pa.list_(pa.int64()))], ["row", "doc_id", "n", "one", "two", "start", "end", "rarest"])
+                [pa.array(np.arange(row, row + len(n))), b.column(0), b.column(2), *(pa.array(x, pa.int64()) for x in (n, one, two, start, end)),
+                 pa.array(rarest, pa.list_(pa.int64()))], ["row", "doc_id", "content", "n", "one", "two", "start", "end", "rarest"])
             row += len(n)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n long, one long, two long, start long, end long, rarest array<long>")
+    return docs.select("doc_id", "text", content_hash()).mapInArrow(
+        run, "row long, doc_id long, content long, n long, one long, two long, start long, end long, rarest array<long>")
 
 
 def signed_sum(hashes: np.ndarray) -> int:
@@ -134,14 +135,10 @@ def enough(percent: int, common: Column, a: Column, b: Column) -> Column:
     return 100 * common >= percent * (a + b - common)
 
 
-def link_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` (size of its set) and ``component_id`` for
-    every row of ``docs(doc_id, text)``.
-
-    ``component_id`` is the smallest doc_id that links lead to, the row's own
-    included.  Texts that are null or have no words link with nothing.  Rows
-    that repeat a doc_id are kept, each with its own text's links.
-    """
+def linked_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """For every row of ``docs(doc_id, text)``: ``doc_id``, ``content`` (a hash of
+    its text), the size ``n`` of its set, its ``component``, and ``component_id``,
+    the smallest doc_id there.  Rows without words have neither of the last two."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = stored(signatures(docs, element_loads(docs, words), words, percent), "signatures")
     same = ["n", "one", "two"]
@@ -152,20 +149,40 @@ def link_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PER
     named = classes.select(*same, "node", "least").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = stored(named, "named")
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = named.join(least, "component").select(*same, "component_id")
-    return rows.select("doc_id", *same).join(named, same, "left").select(
+    named = named.join(least, "component").select(*same, "component", "component_id")
+    return rows.select("doc_id", "content", *same).join(named, same, "left").select("doc_id", "content", "n", "component", "component_id")
+
+
+def link_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` (size of its set) and ``component_id`` for
+    every row of ``docs(doc_id, text)``.
+
+    ``component_id`` is the smallest doc_id that links lead to, the row's own
+    included.  Texts that are null or have no words link with nothing.  Rows
+    that repeat a doc_id are kept, each with its own text's links.
+    """
+    return linked_rows(docs, words, percent).select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = STAGE_WORDS, percent: int = STAGE_PERCENT) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the document
     with the smallest doc_id stays, once.  Texts without words all stay, and so
-    do rows without doc_id."""
-    found = link_near_duplicates(docs, words, percent).where("n_shingles > 0 and doc_id != component_id")
-    rest = docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
-    again = stored(rest.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    once = rest.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return rest.join(again, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    do rows without doc_id.  Different texts may share a doc_id, so a document
+    is told by its id and its text."""
+    key = ["doc_id", "_content"]
+    found = linked_rows(docs, words, percent).where("n > 0 and doc_id is not null").withColumnRenamed("content", "_content")
+    found = stored(found.groupBy("component", *key).agg(F.count("*").alias("times")), "members")
+    first = found.groupBy("component").agg(F.min(F.struct(*key)).alias("first"))
+    gone = found.join(first, "component").where(F.struct(*key) != F.col("first")).select(*key)
+    rest = docs.withColumn("_content", content_hash()).join(gone, key, "left_anti")
+    again = found.where("times > 1").select(*key)
+    once = rest.join(again, key, "left_semi").dropDuplicates(key)
+    return rest.join(again, key, "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+
+
+def content_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
 
 def find_links(docs: DataFrame, classes: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:

@@ -126,6 +126,14 @@ def test_one_of_each_near_duplicate_stays(docs):
     assert jaccard_join.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_stay(spark):
+    """Made-up texts: of doc_id 2, one repeats document 1 and two are like no other."""
+    texts = [" ".join(f"{c}{i}" for i in range(30)) for c in "abc"]
+    made = [row(1, texts[0]), row(2, texts[0]), row(2, texts[1]), row(2, texts[2]), row(2, texts[2]), row(3, texts[1])]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(made, COLUMNS)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == [(1, texts[0]), (2, texts[1]), (2, texts[2])]
+
+
 def test_mix_meets_its_targets(docs):
     sources, mix = mixing.mix_documents(docs, block=64)
     got = mixing.words_taken(sources, mix).collect()
