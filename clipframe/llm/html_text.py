@@ -40,8 +40,10 @@ CLOSES = {
 }
 P_ENDS = (BLOCK | SPACED) - {"html", "body", "tr", "tbody", "thead", "tfoot", "option", "caption"}
 
-_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>?)""", re.S)
-_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+# A quote opens a string only directly after the equals sign; elsewhere it is a character like others.
+_NAME, _VALUE = r"[^\s/>][^\s/>=]*+", r"""\s*+=\s*+(%s"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)"""
+_TAG = re.compile(rf"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_NAME}(?:{_VALUE % '?:'})?+)*+)>?)", re.S)
+_ATTRIBUTE = re.compile(f"({_NAME})(?:{_VALUE % ''})?+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 
 

@@ -300,3 +300,10 @@ def test_visible_text(spark):
     assert all(isinstance(html_text.visible_text(x), str) for x in odd)
     got = html_text.extract_text(spark.createDataFrame([(1, None), (2, "<b>x")], "page_id long, html string"), ["page_id"]).collect()
     assert [r.text for r in got] == [None, "x"]
+
+
+@pytest.mark.parametrize("tag", ['<div class="a"">', "<div title=/o'neil>", '<div "a>', "<div a = 'x>y' b=\"'\">", '<div a=="b>', "<div a=>", '<div a="x"b=\'>\'/>'])
+def test_stray_quotes_hide_no_text(tag):
+    assert html_text.visible_text(f"""{tag}one <a href="u">two</a> it's <a href='v'>three</a>""") == "one two it's three"
+    assert html_text.attributes("""title=it'hidden start=3 style="display: none"" """)["style"] == "display: none"
+    assert "hidden" not in html_text.attributes("title=it'hidden")
