@@ -137,6 +137,8 @@ class Page:
         self.breaks, self.space, self.mark = 0, False, ""
 
     def block(self, breaks: int) -> None:
+        if self.parts and not self.breaks:  # a line break that ends a block shows no further line
+            self.parts[-1] = self.parts[-1].removesuffix("\n")
         if self.parts and not self.mark:
             self.breaks = max(self.breaks, breaks)
         self.space = False
@@ -161,9 +163,11 @@ def visible_text(html: str) -> str:
     pages, tables, lists = [Page()], [], []
     hidden: list[str] = []  # open elements from the first hidden one on
     kept = 0  # depth of preformatted elements
+    fresh = False  # directly after the opening tag of one
     closed: list[int] = []  # open but closed <details>, by depth
     depth = 0
     for event, name, found in tree_events(html):
+        first, fresh = fresh, event == "open" and name == "pre"
         if event == "open":
             depth += 1
             inside_closed = bool(closed) and depth == closed[-1] + 1 and name != "summary"
@@ -200,8 +204,10 @@ def visible_text(html: str) -> str:
         elif event == "text":
             if hidden or closed and depth == closed[-1]:
                 continue
-            if kept and name.strip("\n"):
-                pages[-1].write(name.replace("\r\n", "\n").strip("\n"))
+            if kept and (len(tables) < len(pages) or not name.isspace()):  # white space between cells is not shown
+                text = name.replace("\r\n", "\n")
+                if text := text.removeprefix("\n") if first else text:
+                    pages[-1].write(text)
             else:
                 pages[-1].flow(name)
         else:

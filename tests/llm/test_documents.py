@@ -307,3 +307,14 @@ def test_stray_quotes_hide_no_text(tag):
     assert html_text.visible_text(f"""{tag}one <a href="u">two</a> it's <a href='v'>three</a>""") == "one two it's three"
     assert html_text.attributes("""title=it'hidden start=3 style="display: none"" """)["style"] == "display: none"
     assert "hidden" not in html_text.attributes("title=it'hidden")
+
+
+def test_preformatted_text_keeps_its_lines():
+    for page, text in [
+        ("<pre><span>a</span>\n<span>b</span></pre>", "a\nb"),
+        ("x<pre>\n<b>if</b> a:\r\n\n    <i>b</i>\n</pre>y", "x\n\nif a:\n\n    b\n\ny"),
+        ("<pre>\n\na</pre>", "\na"),
+        ("<div><pre>a\n\n</pre></div>b", "a\n\n\nb"),
+        ("<pre><table>\n<tr>\n<td>a\n<td>b</table></pre>", "a  b"),
+    ]:
+        assert html_text.visible_text(page) == text
