@@ -35,6 +35,18 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def split_for_curve(order: np.ndarray, labels: np.ndarray) -> dict[int, tuple[int, int]]:
+    """For each class, up to which ``order`` its texts set the curve from margin
+    to probability (a quarter of them, at least one), and above which they train
+    the model.  A class whose texts all set the curve trains with them too."""
+    cuts = {}
+    for k in np.unique(labels).tolist():
+        of = np.sort(order[labels == k])
+        cut = int(of[max(1, len(of) // 4) - 1])
+        cuts[int(k)] = cut, cut if of[-1] > cut else int(of[0]) - 1
+    return cuts
+
+
 def fit_sigmoid(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and intercept of the logistic curve that turns margins into
     probabilities (Newton's method; targets drawn in a little from 0 and 1, so

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipframe.llm import frames
-from clipframe.llm.lookup import fit_sigmoid, sigmoid
+from clipframe.llm.lookup import fit_sigmoid, sigmoid, split_for_curve
 from clipframe.llm.words import NOT_SPACE, ngram_hashes, run_hashes, runs, text_slices
 
 TRAINING_DOCUMENTS = 8_000
@@ -99,25 +99,29 @@ def fit_quality(docs: DataFrame, labels: DataFrame, at_most: int = TRAINING_DOCU
     """Train on the documents that ``labels(doc_id, quality)`` marks, on at
     most about ``at_most`` of them, drawn by the hash of their id.  Spark turns
     them into n-gram numbers; the bounded sample is then fitted at once.  A
-    quarter of it sets the curve from margin to probability."""
+    quarter of each class sets the curve from margin to probability.  Without
+    labels nothing speaks against a text, and all are good."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             grams = pa.array([x.astype(np.int32) for x in indicators(b.column(2))], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), grams], ["last", "label", "grams"])
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), grams], ["order", "label", "grams"])
 
-    last = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
+    order = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(1 << 60))
     sample = (frames.labelled_sample(docs, labels, "quality", at_most)
-              .select(last.alias("last"), "label", "text").mapInArrow(run, "last boolean, label int, grams array<int>").toArrow())
+              .select(order.alias("order"), "label", "text").mapInArrow(run, "order long, label int, grams array<int>").toArrow())
     grams = sample.column("grams").combine_chunks()
     flat, ends = grams.values.to_numpy(), grams.offsets.to_numpy()
     rows = [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
     good = sample.column("label").to_numpy() == 1
-    last = sample.column("last").to_numpy()
     if good.all() or not good.any():  # one class is absent: every text is like the only one
-        return QualityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0, 5.0 if good.any() else 0.0 if not len(good) else -5.0)
+        return QualityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0, -5.0 if len(good) and not good.any() else 5.0)
+    drawn = sample.column("order").to_numpy()
+    cuts = split_for_curve(drawn, good.astype(int))
+    last = drawn <= np.where(good, cuts[1][0], cuts[0][0])
+    trains = drawn > np.where(good, cuts[1][1], cuts[0][1])
     # Repeated rows differ in length only by their sets, so the order of rows is set by content.
     order = np.lexsort([[int(x.sum()) for x in rows], [len(x) for x in rows]]) if rows else []
-    fit = [i for i in order if not last[i]]
+    fit = [i for i in order if trains[i]]
     ratios = log_count_ratios([rows[i] for i in fit], good[fit])
     values = [ratios[rows[i]] / np.sqrt(len(rows[i]) or 1) for i in fit]
     weights, bias = dual_coordinate_descent([rows[i] for i in fit], values, np.where(good[fit], 1, -1), 1 << BITS)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipframe.llm import frames
-from clipframe.llm.lookup import HashTable, fit_sigmoid, sigmoid
+from clipframe.llm.lookup import HashTable, fit_sigmoid, sigmoid, split_for_curve
 from clipframe.llm.words import LETTER, mix, run_hashes, runs, text_slices
 
 DISCOUNT = 0.75
@@ -27,6 +27,7 @@ BACKOFF = 10.0  # shared counts that stand behind each class's own
 PRIOR = 20.0  # followers that a context's neighbours count for
 TRAINING_DOCUMENTS = 20_000
 LEAST_RATIO = 0.7  # smaller log-ratios are chance or subject, and count as 0
+NEUTRAL = -0.05  # log-odds, at most, of a text that says nothing for either class
 _START = np.uint64(0x5851F42D4C957F2D)  # stands before the first word
 
 
@@ -51,7 +52,7 @@ class ToxicityModel:
     words: HashTable
     bigrams: HashTable
     slope: float = 1.0
-    intercept: float = 0.0
+    intercept: float = NEUTRAL
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Log-likelihood ratio per word; 0 for a text without words."""
@@ -139,16 +140,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, at_most: int = TRAINING_DOC
     """Train on the documents that ``labels(doc_id, toxic)`` marks.
 
     At most about ``at_most`` of them take part, drawn by the hash of their id.
-    A quarter of them sets the curve from margin to probability.
+    A quarter of each class sets the curve from margin to probability.  Without
+    examples of both classes nothing speaks for toxicity, and no text is toxic.
     """
     sample = frames.stored(frames.labelled_sample(docs, labels, "toxic", at_most), "toxicity-sample")
-    last = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
-    model = fit_models(sample.where(~last))
+    order = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(1 << 60))
+    drawn = sample.select(order.alias("order"), "label").toArrow()
+    cuts = split_for_curve(drawn.column(0).to_numpy(), drawn.column(1).to_numpy())
+    if len(cuts) < 2:
+        return fit_models(sample)
+    of_class = lambda i: F.when(F.col("label") == 1, cuts[1][i]).otherwise(cuts[0][i])
+    last = order <= of_class(0)
+    model = fit_models(sample.where(order > of_class(1)))
     shared = sample.sparkSession.sparkContext.broadcast(model)
     margins = frames.map_texts(
         sample.where(last), "text", ["label"], [T.StructField("m", T.DoubleType())],
         lambda: lambda texts: [pa.array(shared.value.margins(texts))]).toArrow()
-    model.slope, model.intercept = fit_sigmoid(margins.column(1).to_numpy(), margins.column(0).to_numpy())
+    model.slope, intercept = fit_sigmoid(margins.column(1).to_numpy(), margins.column(0).to_numpy())
+    model.intercept = min(intercept, NEUTRAL)
     return model
 
 

@@ -257,6 +257,18 @@ def test_classifiers_on_held_out_texts(spark):
         assert all(0 <= r.score <= 1 for r in score(odd, model, ["doc_id"]).collect())
 
 
+def test_clean_texts_pass_with_few_labels(spark):
+    """Made-up texts; labels are missing, of one class, or have one bad example."""
+    r = random.Random(9)
+    words = ["".join(r.choices("abcdefgh", k=4)) for _ in range(100)]
+    docs = spark.createDataFrame([row(i, " ".join(r.choices(words, k=30))) for i in range(40)] + [row(40, "")], COLUMNS)
+    for marks in ([], [(i, 1, 0) for i in range(40)], [(i, None, 1) for i in range(40)], [(i, int(i != 7), int(i == 7)) for i in range(40)],
+                  [(1, 1, 0), (2, 1, 1)]):
+        labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+        assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels)).count() >= 40
+        assert quality.keep_good(docs, quality.fit_quality(docs, labels)).count() >= 39
+
+
 def test_languages_on_held_out_texts(spark):
     r = random.Random(4)
     made = []
