@@ -123,13 +123,28 @@ def typical_ngrams(sample: DataFrame, typical: float = TYPICAL, least: int = 3)
             .where((F.col("rate") >= typical * F.col("most")) & (F.col("n") >= least)).select("code", "lang"))
 
 
+def even_level(sizes: list[int], at_most: int) -> float:
+    """The largest number of documents that each language may give, so that all
+    together give up to ``at_most``; those with fewer give all."""
+    left = at_most
+    for i, n in enumerate(sorted(sizes)):
+        if n * (len(sizes) - i) > left:
+            return left / (len(sizes) - i)
+        left -= n
+    return float(max(sizes, default=0))
+
+
 def fit_languages(docs: DataFrame, at_most: int = TRAINING_DOCUMENTS, positions: int = POSITIONS) -> LanguageModel:
     """Build the filters from ``docs(doc_id, text, lang)``, from at most about
-    ``at_most`` documents with a language, drawn by the hash of their id."""
+    ``at_most`` documents with a language, drawn by the hash of their id.
+    Frequent languages give way first, so rare ones keep all their texts."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    total = known.count()
-    if total > at_most:
-        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * at_most / total))
+    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    if sum(sizes.values()) > at_most:
+        level = even_level(list(sizes.values()), at_most)
+        shares = [(lang, int((1 << 30) * min(1.0, level / n))) for lang, n in sizes.items()]
+        shares = F.broadcast(docs.sparkSession.createDataFrame(shares, "lang string, below long"))
+        known = known.join(shares, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("below"))
     found = typical_ngrams(known).toArrow()
     names = found.column("lang").combine_chunks().dictionary_encode() if found.num_rows else pa.array([], pa.string()).dictionary_encode()
     languages = sorted(names.dictionary.to_pylist())

@@ -285,6 +285,18 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict_languages(docs, empty, ["doc_id"]).collect()} == {"und"}
 
 
+def test_rare_languages_are_learnt_from_a_sample(spark):
+    """Made-up languages, one of them with six texts among a thousand."""
+    r = random.Random(4)
+    parts = {"xx": ["lo", "ma", "ti"], "yy": ["sch", "er", "ung"]}
+    made = [row(i, " ".join("".join(r.choices(parts[k], k=3)) for _ in range(30)), k)
+            for i in range(1000) for k in ["yy" if i % 170 == 3 else "xx"]]
+    docs = spark.createDataFrame(made, COLUMNS)
+    found = language.predict_languages(docs, language.fit_languages(docs, at_most=60), ["doc_id"]).collect()
+    assert all(x.lang_pred == made[x.doc_id][2] for x in found)
+    assert language.even_level([6, 1000, 500], 60) == 27
+
+
 def test_top_products_equal_brute_force(spark):
     r = np.random.default_rng(6)
     vectors = [(i, (r.normal(size=12) * r.choice([0.1, 1, 3])).tolist()) for i in range(500)]
