@@ -7,6 +7,7 @@ otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -14,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipframe.llm import frames
+from clipframe.llm.divergence import audit_sources
 from clipframe.llm.fingerprints import as_text, compare_with_next
 from clipframe.llm.html_text import extract_text
 from clipframe.llm.jaccard_join import link_near_duplicates
 from clipframe.llm.language import fit_languages, predict_languages
+from clipframe.llm.lexicon import decode_ids, encode_texts, fit_lexicon
 from clipframe.llm.mixing import mix_documents, words_taken
 from clipframe.llm.packing import pack_documents
 from clipframe.llm.quality import fit_quality, score_quality
 from clipframe.llm.tokens import read_token_files, with_checksums, write_token_files
 from clipframe.llm.top_products import top_products
 from clipframe.llm.toxicity import fit_toxicity, score_toxicity
+from clipframe.llm.vector_codes import compress_vectors
 from clipframe.session import work_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -103,3 +107,31 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For one vector in fifty, the five others with the largest inner product."""
     return top_products(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document through a lexicon of the corpus's frequent words,
+    decode the ids again, and report digests of both."""
+    docs, definition = frames.read_documents(spark, tables_dir), tokenizer_definition()
+    tokens = decode_ids(encode_texts(docs, definition, fit_lexicon(docs, definition), ["doc_id"]), definition)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from the other sources of its
+    language, and the terms that set it apart."""
+    return audit_sources(frames.read_documents(spark, tables_dir))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 16-byte code for every vector, its error, the error summed over all
+    vectors with the same label, and a digest of the codebooks."""
+    found, codebooks = compress_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    found = frames.stored(found, "vector-codes")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    sums = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return found.join(sums, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
