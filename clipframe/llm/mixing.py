@@ -129,10 +129,10 @@ def mixed_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: floa
     to ``most`` times.  The one document of a source that the end of its share
     cuts is rounded; texts without words stay once.  Rows that share a doc_id
     and source are taken equally often."""
-    taken = words_taken(*mix_documents(docs, weights, most, text=text)).groupBy(
-        F.col("doc_id").alias("_doc"), F.col("source").alias("_from")).agg(
-        F.sum("taken").alias("_taken"), F.sum("size").alias("_size"))
-    times = F.when(F.col("_size") == 0, 1).otherwise(F.round(F.col("_taken") / F.greatest("_size", F.lit(1))).cast("int"))
-    taken = stored(taken.select("_doc", "_from", times.alias("_times")).where("_times > 0"), "taken")
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_doc")) & docs["source"].eqNullSafe(F.col("_from")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select(*docs.columns))
+    taken = words_taken(*mix_documents(docs, weights, most, text=text)).groupBy("doc_id", "source").agg(
+        F.sum("taken").alias("taken"), F.sum("size").alias("size"))
+    times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int"))
+    taken = stored(taken.select(F.col("doc_id").alias("id"), F.col("source").alias("of"), times.alias("times")).where("times > 0"), "taken")
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))  # whatever its columns are called
+    return (rows.join(taken, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of")))
+            .select("row", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("row.*"))

@@ -126,6 +126,13 @@ def test_one_of_each_near_duplicate_stays(docs):
     assert jaccard_join.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_stages_leave_columns_of_any_name_alone(docs):
+    named = docs.select("doc_id", "text", "source", *(F.lit(7).alias(c) for c in ("content", "_content", "row", "_times", "_copy", "times", "component")))
+    for kept in (jaccard_join.keep_one_of_each(named), mixing.mixed_copies(named)):
+        assert kept.columns == named.columns
+        assert {tuple(r)[3:] for r in kept.collect()} == {(7,) * 7}
+
+
 def test_texts_that_share_an_id_stay(spark):
     """Made-up texts: of doc_id 2, one repeats document 1 and two are like no other."""
     texts = [" ".join(f"{c}{i}" for i in range(30)) for c in "abc"]
