@@ -38,6 +38,7 @@ PERCENT = 90
 STAGE_WORDS = 5  # to clean a corpus, near duplicates have 80 % of five-word shingles in common
 STAGE_PERCENT = 80
 LOAD_BITS = 16
+SHORT = np.uint64(24)  # bits of an element left out in the first count
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -170,15 +171,16 @@ def keep_one_of_each(docs: DataFrame, words: int = STAGE_WORDS, percent: int = S
     with the smallest doc_id stays, once.  Texts without words all stay, and so
     do rows without doc_id.  Different texts may share a doc_id, so a document
     is told by its id and its text."""
-    key = ["doc_id", "_content"]
-    found = linked_rows(docs, words, percent).where("n > 0 and doc_id is not null").withColumnRenamed("content", "_content")
+    key = ["doc_id", "content"]
+    found = linked_rows(docs, words, percent).where("n > 0 and doc_id is not null")
     found = stored(found.groupBy("component", *key).agg(F.count("*").alias("times")), "members")
     first = found.groupBy("component").agg(F.min(F.struct(*key)).alias("first"))
     gone = found.join(first, "component").where(F.struct(*key) != F.col("first")).select(*key)
-    rest = docs.withColumn("_content", content_hash()).join(gone, key, "left_anti")
+    rows = docs.select("doc_id", content_hash().alias("content"), F.struct("*").alias("row"))  # whatever its columns are called
+    rest = rows.join(gone, key, "left_anti")
     again = found.where("times > 1").select(*key)
     once = rest.join(again, key, "left_semi").dropDuplicates(key)
-    return rest.join(again, key, "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+    return rest.join(again, key, "left_anti").unionByName(once).select("row.*")
 
 
 def content_hash() -> Column:
@@ -220,32 +222,47 @@ def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFr
     many a set can have that shares this one first (``after``), how many there
     are from this one on (``left``), and where the set's list ends (``end``)."""
     groups = stored(rows.where("n > 0").groupBy("n", "start").agg(
-        F.min("row").alias("group"), F.any_value("rarest").alias("rarest"), F.any_value("end").alias("end"),
+        F.min("row").alias("group"), F.any_value("end").alias("end"),
         F.when(F.min("one") == F.max("one"), 1).otherwise(2).alias("members")), "groups")
-    often = lambda index: index.groupBy("element").agg(F.sum("members").alias("times")).where("times > 1").select("element")
-    shared = stored(often(groups.select("members", F.explode("rarest").alias("element"))), "shared")
-    keys = rows.sparkSession.sparkContext.broadcast(key_filter(shared, F.col("element")))
+    often = lambda index, of: index.groupBy(of).agg(F.sum("members").alias("times")).where("times > 1").select(of)
+    # One row of each group gives its list, which is read where it was written.
+    # The filters let some other rows through; these go in the join with the groups.
+    one, more = (rows.sparkSession.sparkContext.broadcast(key_filter(g, F.xxhash64("group"))) for g in (groups, groups.where("members > 1")))
+    lists = rows.select("row", "n", "rarest", F.xxhash64("row"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            b = b.filter(pa.array(may_contain(one.value, b.column(3).to_numpy().view(np.uint64))))
+            members = 1 + may_contain(more.value, b.column(3).to_numpy().view(np.uint64)).astype(np.int32)
+            part = (b.column(2).flatten().to_numpy().view(np.uint64) >> SHORT).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.repeat(members, b.column(2).value_lengths().to_numpy()))], ["short", "members"])
+
+    # Counted by a part of their bits: a chance match only keeps an element for the exact count below.
+    shared = stored(often(lists.mapInArrow(count, "short long, members int"), "short"), "shared")
+    keys = rows.sparkSession.sparkContext.broadcast(key_filter(shared, F.col("short")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            lists = b.column(3)
-            elements, ends = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            b = b.filter(pa.array(may_contain(one.value, b.column(3).to_numpy().view(np.uint64))))
+            elements, ends = b.column(2).flatten().to_numpy(), b.column(2).value_lengths().to_numpy()
             of = np.repeat(np.arange(len(ends)), ends)
             place = np.arange(len(of)) - np.repeat(np.cumsum(ends) - ends, ends)
-            at = np.flatnonzero(may_contain(keys.value, elements.view(np.uint64)))
-            rest = b.select(["group", "members", "n"]).take(pa.array(of[at]))
+            short = elements.view(np.uint64) >> SHORT
+            at = np.flatnonzero(may_contain(keys.value, short))
+            rest = b.select(["row", "n"]).take(pa.array(of[at]))
             yield pa.RecordBatch.from_arrays(
-                [*rest.columns, pa.array(ends[of[at]].astype(np.int64)), pa.array(place[at]), pa.array(elements[at])],
-                ["group", "members", "n", "all", "place", "element"])
-
-    index = groups.select("group", "members", "n", "rarest").mapInArrow(
-        run, "group long, members int, n long, all long, place long, element long")
-    for _ in range(3):  # dropping groups leaves more elements to a single one
-        index = stored(index.join(shared, "element"), "elements")
+                [*rest.columns, pa.array(ends[of[at]].astype(np.int64)), pa.array(place[at]), pa.array(elements[at]), pa.array(short[at].astype(np.int64))],
+                ["group", "n", "all", "place", "element", "short"])
+
+    index = lists.mapInArrow(run, "group long, n long, all long, place long, element long, short long")
+    index = index.join(shared, "short").drop("short").join(groups.select("group", "members"), "group")
+    shared = None
+    for _ in range(2):  # dropping groups leaves more elements to a single one
+        index = stored(index if shared is None else index.join(shared, "element"), "elements")
         kept = (index.groupBy("group").agg((F.first("n") - F.first("all") + F.count("*")).alias("common"), F.first("n").alias("size"))
                 .where(100 * F.col("common") >= percent * F.col("size")).select("group", "common"))
         index = index.drop("common").join(kept, "group")
-        shared = often(index)
+        shared = often(index, "element")
     members = classes.select("node", "n", "start").join(groups.select("n", "start", "group", "end"), ["n", "start"]).select("group", "node", "end")
     earlier = F.row_number().over(Window.partitionBy("group").orderBy("place")) - 1  # a text's own elements
     index = index.withColumns({"after": F.col("common") - earlier, "left": F.col("n") - F.col("place")}).where(100 * F.col("place") < (100 - percent) * F.col("n") + 100)
@@ -273,5 +290,6 @@ def class_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs(a, b)`` whose whole sets link."""
     of = lambda k: sets.select(F.col("node").alias(k), F.col("n").alias(f"n{k}"), F.col("elements").alias(f"e{k}"))
-    return pairs.distinct().join(of("a"), "a").join(of("b"), "b").where(
+    # Stored, as a few pairs can then go to the sets instead of the sets to them.
+    return stored(pairs.distinct(), "pairs").join(of("a"), "a").join(of("b"), "b").where(
         enough(percent, F.size(F.array_intersect("ea", "eb")), F.col("na"), F.col("nb"))).select("a", "b")
