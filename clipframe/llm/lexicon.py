@@ -33,7 +33,9 @@ from clipframe.session import work_path
 
 LEXICON_WORDS = 1 << 16
 LONGEST_WORD = 48  # bytes of a word in the lexicon
-_HELD = 1 << 19  # distinct words counted in a task before they are passed on
+_HELD = 1 << 18  # distinct words counted in a task before they are passed on
+_MERGED = 4096  # words given to the tokenizer at once
+_DECODED = 1 << 18  # ids decoded at once
 
 _ASCII_LETTER = LETTER & (np.arange(256) < 0x80)
 _VISIBLE_ASCII = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
@@ -222,7 +224,10 @@ def plain_tokenizer(definition: str) -> Tokenizer:
 
 
 def merge_words(tokenizer: Tokenizer, words: Sequence[bytes]) -> list[list[int]]:
-    return [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+    """The ids of each word; the tokenizer's own records take far more room than
+    the ids, so it gets a few words at a time."""
+    return [e.ids for i in range(0, len(words), _MERGED)
+            for e in tokenizer.encode_batch_fast([w.decode() for w in words[i:i + _MERGED]], add_special_tokens=False)]
 
 
 def share_lexicon(spark: SparkSession, lexicon: np.ndarray) -> str:
@@ -288,26 +293,23 @@ def decode_ids(tokens: DataFrame, definition: str, ids: str = "ids") -> DataFram
     """``tokens`` with the ``text`` that its ``ids`` stand for, special tokens
     included.  Bytes that are no valid text become replacement characters, and
     ids that the tokenizer lacks are skipped; null ids give an empty text."""
-    shared = tokens.sparkSession.sparkContext.broadcast(definition)
+    shared = tokens.sparkSession.sparkContext.broadcast(token_bytes(Tokenizer.from_str(definition)))
     schema = T.StructType([*tokens.schema, T.StructField("text", T.StringType())])
     at = tokens.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool, first = bytes_of(shared.value)
-        for b in batches:
-            lists = b.column(at)
-            n = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            items = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-            known = (items >= 0) & (items < len(first) - 2)
-            data, ends = gather(pool, first, np.where(known, items, len(first) - 2))
-            cut = ends[np.concatenate([[0], np.cumsum(n)])].tolist()
-            raw = data.tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [*b.columns, pa.array([raw[i:j].decode("utf-8", "replace") for i, j in zip(cut[:-1], cut[1:])], pa.string())], schema.names)
+        pool, first = shared.value
+        for whole in batches:
+            size = whole.column(at).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            total, i = np.concatenate([[0], np.cumsum(size)]), 0
+            while i < len(whole):  # a few documents at once, as each byte takes a place in an array of its own
+                j = max(i + 1, int(np.searchsorted(total, total[i] + _DECODED, "right")) - 1)
+                b = whole.slice(i, j - i)
+                items = b.column(at).flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+                data, ends = gather(pool, first, np.where((items >= 0) & (items < len(first) - 2), items, len(first) - 2))
+                cut, raw = ends[total[i:j + 1] - total[i]].tolist(), data.tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [*b.columns, pa.array([raw[k:m].decode("utf-8", "replace") for k, m in zip(cut[:-1], cut[1:])], pa.string())], schema.names)
+                i = j
 
     return tokens.mapInArrow(run, schema)
-
-
-@lru_cache(maxsize=1)
-def bytes_of(definition: str) -> tuple[np.ndarray, np.ndarray]:
-    return token_bytes(Tokenizer.from_str(definition))
