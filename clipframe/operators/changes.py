@@ -96,10 +96,12 @@ class CounterStore:
 
 def apply_counter_batch(spark: SparkSession, stored_events: DataFrame, batch: DataFrame, batch_id: str,
                         root: str | None = None) -> DataFrame:
-    """Counters over ``stored_events`` (the previous snapshot), then
-    ``batch`` applied on top and recorded as ``batch_id``."""
+    """Apply ``batch`` to the counters stored below ``root`` and record it as
+    ``batch_id``.  A store that is still empty starts from ``stored_events``; a
+    filled one is only added to, and a batch that it has seen changes nothing."""
     store = CounterStore(spark, root or work_path(spark, "playback_counters"))
-    store.reset(stored_events)
+    if store.snapshot() is None:
+        store.reset(stored_events)
     return store.apply(batch, batch_id).select("videoid", *_COUNTER_COLS)
 
 
@@ -119,7 +121,8 @@ def apply_video_changes(videos: DataFrame, changes: DataFrame) -> DataFrame:
     wins within one change).  All of that is grouped ``max`` over
     (order, value) structs per video, per (video, column) and per
     (video, tag), so no video's history is sorted in one task.  userid and
-    added_date are not in the log; they come from the base row.
+    added_date are not in the log: they come from the base row, and are NULL
+    for a video that the log creates, after a delete too.
     """
     from clipframe.functions.text import tag_set
 
@@ -144,7 +147,7 @@ def apply_video_changes(videos: DataFrame, changes: DataFrame) -> DataFrame:
     st = touched.join(last_delete, "videoid", "left").join(latest_cols, "videoid", "left").join(base, "videoid", "left")
     base_alive = F.coalesce(F.col("in_base"), F.lit(False)) & F.col("del_ord").isNull()
     st = st.filter(base_alive | (F.coalesce(F.col("n_upserts"), F.lit(0)) > 0)).select(
-        "videoid", "userid", "added_date",
+        "videoid", *[F.when(base_alive, F.col(c)).alias(c) for c in ("userid", "added_date")],
         *[F.when(F.col(f"w_{c}").isNotNull(), F.col(f"w_{c}.v")).when(base_alive, F.col(f"b_{c}")).alias(c)
           for c in _VIDEO_COLS],
         F.when(base_alive, F.col("b_tags")).alias("b_tags"),

@@ -8,6 +8,8 @@ permutation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def sample_exact(df: DataFrame, key: str, fraction: float, seed: int) -> DataFra
     range-partitioned numbering, so no task holds all keys."""
     keys = df.select(key).distinct()
     n = keys.count()
-    m = int(n * fraction)
+    m = int(n * Decimal(str(fraction)))  # 70 % of 90 is 63; in doubles it is 62
     numbered = global_row_number(keys.withColumn("_h", seeded_hash(seed, key)),
                                  [F.col("_h").asc(), F.col(key).asc()], "_rn")
     return numbered.filter(F.col("_rn") <= m).select(key)

@@ -11,6 +11,7 @@ from clipframe.operators import engagement as eng
 from clipframe.operators import exports as ex
 from clipframe.operators import search as srch
 from clipframe.operators import transcripts as tr
+from clipframe.plans.engagement import PLAYBACK_STATS_SQL, RATING_TOTALS_SQL
 from clipframe.session import table_path
 from clipframe.sources.sinks import save_and_reload
 from clipframe.sources.tables import Tables, table_location
@@ -137,6 +138,30 @@ ORDER BY st.views DESC, _id LIMIT 20
 """
 
 
+DOCUMENT_QUERIES = (
+    doc.DocumentQuery("watched", [doc.Condition("stats.views", ">", 1000)], "stats.views"),
+    doc.DocumentQuery("well_rated", [doc.Condition("ratings.rating_total", ">", 4.0, over="ratings.rating_counter")], "stats.views"),
+    doc.DocumentQuery("tagged", [doc.Condition("tags", "holds", "tutorial")], "added_date", limit=10),
+)
+
+
+def query_documents(spark: SparkSession, base_dir: str, queries=DOCUMENT_QUERIES) -> DataFrame:
+    """Answer the caller's queries over the nested video documents."""
+    return doc.query_documents(save_and_reload(spark, _documents(spark, base_dir), "queried_documents"), queries)
+
+
+QUERY_DOCUMENTS_SQL = f"""
+WITH d AS (SELECT v.videoid AS _id, v.name, v.added_date, v.tags, p.views AS watched, r.rating_total, r.rating_counter
+           FROM videos v LEFT JOIN ({PLAYBACK_STATS_SQL}) p USING (videoid) LEFT JOIN ({RATING_TOTALS_SQL}) r USING (videoid)),
+t AS (SELECT row_number() OVER (ORDER BY added_date DESC NULLS LAST, _id) AS position, _id, name FROM d WHERE list_contains(tags, 'tutorial'))
+SELECT 'watched' AS query, (row_number() OVER (ORDER BY watched DESC NULLS LAST, _id))::INT AS position, _id, name FROM d WHERE watched > 1000
+UNION ALL
+SELECT 'well_rated', (row_number() OVER (ORDER BY watched DESC NULLS LAST, _id))::INT, _id, name FROM d WHERE rating_total / rating_counter > 4.0
+UNION ALL
+SELECT 'tagged', position::INT, _id, name FROM t WHERE position <= 10
+"""
+
+
 def user_upload_documents(spark: SparkSession, base_dir: str, cap: int | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return doc.user_upload_documents(t.users, t.videos, cap)

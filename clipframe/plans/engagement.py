@@ -9,9 +9,12 @@ the raw tables, for cross-checking on small data.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipframe.functions.sql import register_functions
 from clipframe.operators import engagement as eng
 from clipframe.sources.sinks import save_and_reload
 from clipframe.sources.tables import Tables
@@ -299,14 +302,17 @@ FROM cur c JOIN videos v USING (videoid)
 
 def incremental_playback_counters(spark: SparkSession, base_dir: str, cutoff: str = "2024-04-01") -> DataFrame:
     """Stored counters over events ingested before ``cutoff``, then the new
-    batch applied on top; see ``clipframe.operators.changes``."""
+    batch applied on top; see ``clipframe.operators.changes``.  Each folder of
+    tables has a store of its own, which later runs find as they left it."""
     from clipframe.operators.changes import apply_counter_batch
+    from clipframe.session import work_path
 
     t = Tables(spark, base_dir)
     ev = t.playback_events
     cut = F.lit(cutoff).cast("timestamp")
+    name = hashlib.sha256(f"{base_dir} {cutoff}".encode()).hexdigest()[:16]
     return apply_counter_batch(spark, ev.filter(F.col("ingest_time") < cut), ev.filter(F.col("ingest_time") >= cut),
-                               batch_id=f"ingest<{cutoff}")
+                               batch_id=f"ingest<{cutoff}", root=work_path(spark, "playback_counters", name))
 
 
 INCREMENTAL_PLAYBACK_COUNTERS_SQL = """
@@ -318,3 +324,31 @@ WITH ev AS (
 SELECT videoid, count(*) AS views, sum(s)::BIGINT AS total_play_time, count(*) FILTER (WHERE c) AS complete_views
 FROM ev GROUP BY videoid
 """
+
+
+def sql_video_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every video in SQL with the service's own functions."""
+    register_functions(spark)
+    t = Tables(spark, base_dir)
+    return spark.sql("""
+        SELECT v.videoid, avg_rating(r.rating_counter, r.rating_total) AS avg_rating,
+               popularity_score(p.views, r.rating_counter, r.rating_total) AS popularity,
+               redact_email_domain(u.email) AS uploader_email, sample_uuid(v.videoid) AS surrogate_id
+        FROM {videos} v LEFT JOIN {totals} r ON r.videoid = v.videoid LEFT JOIN {stats} p ON p.videoid = v.videoid
+        LEFT JOIN {users} u ON u.userid = v.userid""",
+                     videos=t.videos, users=t.users, totals=eng.rating_totals(t.ratings), stats=eng.playback_stats(t.playback_events))
+
+
+SQL_VIDEO_SCORES_SQL = f"""
+WITH r AS ({RATING_TOTALS_SQL}), p AS ({PLAYBACK_STATS_SQL}),
+s AS (SELECT v.videoid, coalesce(rating_counter, 0) AS n, coalesce(rating_total, 0) AS total, coalesce(views_, 0) AS views,
+             u.email, md5(v.videoid) AS h
+      FROM videos v LEFT JOIN r USING (videoid) LEFT JOIN (SELECT videoid, views AS views_ FROM p) p USING (videoid)
+      LEFT JOIN users u ON u.userid = v.userid)
+SELECT videoid, CASE WHEN n > 0 THEN ((20 * total + n) // (2 * n))::DOUBLE / 10 ELSE 0 END::DOUBLE AS avg_rating,
+       CASE WHEN n > 0 AND views > 0 THEN log10(views) * total / n ELSE 0 END::DOUBLE AS popularity,
+       CASE WHEN instr(email, '@') > 1 THEN left(email, instr(email, '@')) || 'redacted.com' ELSE email END AS uploader_email,
+       h[1:8] || '-' || h[9:12] || '-3' || h[14:16] || '-' || translate(h[17:17], '0123456789abcdef', '89ab89ab89ab89ab')
+       || h[18:20] || '-' || h[21:32] AS surrogate_id
+FROM s
+"""

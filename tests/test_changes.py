@@ -21,7 +21,6 @@ def replay_changes(videos: pd.DataFrame, changes: pd.DataFrame) -> dict:
         tags = getattr(r, "tags")
         row["tags"] = {t.strip().lower() for t in (tags if tags is not None else []) if t is not None and t.strip()}
         state[r.videoid] = row
-    base = {k: (v["userid"], v["added_date"]) for k, v in state.items()}
     ch = changes.drop_duplicates("change_id").sort_values(["changed_at", "change_id"])
     for c in ch.itertuples(index=False):
         if c.op == "delete":
@@ -29,8 +28,7 @@ def replay_changes(videos: pd.DataFrame, changes: pd.DataFrame) -> dict:
             continue
         row = state.get(c.videoid)
         if row is None:
-            userid, added = base.get(c.videoid, (None, None))
-            row = {"userid": userid, "added_date": added, **{k: None for k in VCOLS}, "tags": set()}
+            row = {"userid": None, "added_date": None, **{k: None for k in VCOLS}, "tags": set()}
             state[c.videoid] = row
         for col in list(c.written):
             row[col] = getattr(c, col)
@@ -148,3 +146,14 @@ def test_expire_policy(spark):
     assert out["a"]["seconds_left"] == 7 * 86400 and out["a"]["expiring_soon"]
     assert out["c"]["expires_at"] is None and out["c"]["seconds_left"] is None and not out["c"]["expiring_soon"]
     assert out["d"]["seconds_left"] == 3600
+
+
+def test_stored_counters_are_added_to(spark, tmp_path):
+    """A filled store keeps its counters: later batches add, repeated ones do not."""
+    event = lambda i, video: (i, video, 10, True)
+    events = lambda *rows: spark.createDataFrame(rows, "event_id long, videoid string, seconds_watched int, completed boolean")
+    apply = lambda old, new, batch: {r.videoid: r.views for r in chg.apply_counter_batch(spark, old, new, batch, str(tmp_path)).collect()}
+    assert apply(events(event(1, "a"), event(2, "b")), events(event(2, "b"), event(3, "a")), "one") == {"a": 2, "b": 1}
+    nothing = events(event(9, "z")).limit(0)
+    assert apply(nothing, events(event(3, "a"), event(4, "b")), "two") == {"a": 2, "b": 2}
+    assert apply(nothing, events(event(5, "b")), "two") == {"a": 2, "b": 2}

@@ -225,3 +225,13 @@ def test_enrichment_isolates_failing_rows(spark):
     assert out["a"]["enhanced_description"] == "ok title!" and out["a"]["error"] is None
     assert out["a"]["transcript_words_used"] == 2
     assert out["b"]["enhanced_description"] is None and "model refused" in out["b"]["error"]
+
+
+@pytest.mark.parametrize("dialect", ["json", "braces", "bare"])
+def test_a_line_of_many_commas_is_a_reject(spark, dialect):
+    lines = lines_df(spark, [(f"a_{dialect}.csv", 2, "," * 200_000)])
+    assert [r.reasons for r in csv.parsed_lines(lines).select("reasons").collect()] == [["cell_count"]]
+
+
+def test_exact_sample_size_has_no_rounding_error(spark):
+    assert smp.sample_exact(spark.range(90), "id", 0.7, 1).count() == 63
