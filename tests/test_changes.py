@@ -150,8 +150,9 @@ def test_expire_policy(spark):
 
 def test_stored_counters_are_added_to(spark, tmp_path):
     """A filled store keeps its counters: later batches add, repeated ones do not."""
-    event = lambda i, video: (i, video, 10, True)
-    events = lambda *rows: spark.createDataFrame(rows, "event_id long, videoid string, seconds_watched int, completed boolean")
+    event = lambda i, video: (i, video, "u", dt.datetime(2024, 1, 1), 10, True)
+    events = lambda *rows: spark.createDataFrame(
+        rows, "event_id long, videoid string, userid string, event_time timestamp, seconds_watched int, completed boolean")
     apply = lambda old, new, batch: {r.videoid: r.views for r in chg.apply_counter_batch(spark, old, new, batch, str(tmp_path)).collect()}
     assert apply(events(event(1, "a"), event(2, "b")), events(event(2, "b"), event(3, "a")), "one") == {"a": 2, "b": 1}
     nothing = events(event(9, "z")).limit(0)
