@@ -5,8 +5,8 @@ minimal acyclic transducer: words share their endings as well as their
 beginnings, and the numbers on a word's path add up to its place in the list of
 ids.  The automaton is one flat array in a file that executors map into memory, and
 all words of a slice of text walk it together, a byte at a time.  Words that it
-does not hold are merged by the tokenizer itself, so the ids are always the
-tokenizer's own.
+does not hold are merged by the tokenizer's own table of merges, or by the
+tokenizer where it may split them, so the ids are always the tokenizer's own.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from clipframe.llm.encoder import cuts_before_space
-from clipframe.llm.words import LETTER, SPACE, TextSlice, run_hashes, text_slices
+from clipframe.llm.frames import stored
+from clipframe.llm.lookup import HashTable
+from clipframe.llm.words import LETTER, SPACE, TextSlice, mix, run_hashes, text_slices
 from clipframe.session import work_path
 
 LEXICON_WORDS = 1 << 16
@@ -39,13 +41,25 @@ _DECODED = 1 << 18  # ids decoded at once
 
 _ASCII_LETTER = LETTER & (np.arange(256) < 0x80)
 _VISIBLE_ASCII = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
+_LATIN = 0xC3
 _SIGN = _VISIBLE_ASCII & ~_ASCII_LETTER & ~((np.arange(256) >= 0x30) & (np.arange(256) <= 0x39))
 
 
+def latin_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to the letters of ASCII, or to those of Latin-1 that
+    begin with one byte; two characters among these are signs."""
+    letter = _ASCII_LETTER[data] | (data == _LATIN)
+    after = data[:-1] == _LATIN
+    sign = after & ((data[1:] == 0x97) | (data[1:] == 0xB7))
+    letter[1:] |= after & ~sign
+    letter[:-1] &= ~sign
+    return letter
+
+
 class WordCutter:
     """Cuts texts where the tokenizer always does: before white space after a
-    visible ASCII character, and between an ASCII letter and a sign.  Texts of
-    tokenizers that split otherwise stay whole."""
+    visible character, and between a letter and a sign, as far as these are in
+    ASCII or Latin-1.  Texts of tokenizers that split otherwise stay whole."""
 
     def __init__(self, definition: str) -> None:
         config = json.loads(definition)
@@ -57,15 +71,18 @@ class WordCutter:
         data, cut = s.data, np.zeros(len(s.data) + 1, bool)
         if self.cuts:
             cut[1:-1] = SPACE[data[1:]] & _VISIBLE_ASCII[data[:-1]]
+            cut[2:-1] |= SPACE[data[2:]] & (data[:-2] == _LATIN)
             raw = data.tobytes()
             if not any(x in raw for x in self.special):  # these may hold letters and signs
-                cut[1:-1] |= _SIGN[data[1:]] & _ASCII_LETTER[data[:-1]]
+                cut[1:-1] |= _SIGN[data[1:]] & latin_letters(data)[:-1]
         cut[s.offsets] = True
         return np.flatnonzero(cut)
 
 
 def frequent_words(docs: DataFrame, definition: str, at_most: int) -> list[bytes]:
-    """The ``at_most`` most frequent words of all texts, in byte order."""
+    """The most frequent words of all texts, ``at_most`` or a few less, in byte
+    order.  Counts are first summed up by their size, a few hundred rows, so that
+    no task sorts the words."""
     def rows(counts: Counter) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
@@ -85,8 +102,15 @@ def frequent_words(docs: DataFrame, definition: str, at_most: int) -> list[bytes
                     counts.clear()
         yield rows(counts)
 
-    found = docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return sorted(found.orderBy(F.col("n").desc(), "word").limit(at_most).select("word").toArrow().column(0).to_pylist())
+    found = stored(docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    level = F.floor(F.log2("n") * 16)
+    least, total = None, 0
+    for r in sorted(found.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += r["count"]
+        if total > at_most:
+            break
+        least = r["level"]
+    return [] if least is None else sorted(found.where(level >= least).select("word").toArrow().column(0).to_pylist())
 
 
 def compile_words(words: Sequence[bytes], ids: Sequence[Sequence[int]]) -> np.ndarray:
@@ -186,6 +210,69 @@ def gather(pool: np.ndarray, first: np.ndarray, items: np.ndarray) -> tuple[np.n
     return pool[np.repeat(first[items] - ends[:-1], size) + np.arange(ends[-1])], ends
 
 
+class Merges:
+    """The merges of byte-pair encoding for many words at once.
+
+    In every round each word joins its pair of the lowest rank, wherever it
+    stands in the word, as the tokenizer does one by one.  Only words of plain
+    letters, with or without a space before them, are taken: the tokenizer never splits these.
+    """
+
+    def __init__(self, definition: str, usual: bool) -> None:
+        model = json.loads(definition)["model"]
+        vocab, merges = model.get("vocab", {}), model.get("merges", [])
+        pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in merges]
+        char = {b: c for c, b in byte_characters().items()}
+        self.usual = (usual and model["type"] == "BPE" and all(char[b] in vocab for b in range(256)) and not any(
+            model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        if self.usual:
+            left, right = (np.array([vocab[p[i]] for p in pairs], np.uint64) for i in (0, 1))
+            self.first = np.array([vocab[char[b]] for b in range(256)], np.int32)
+            self.rank = HashTable(self._key(left, right), np.arange(len(pairs)))
+            self.merged = np.array([vocab[a + b] for a, b in pairs], np.int32)
+
+    @staticmethod
+    def _key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return mix(left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64))
+
+    def takes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        if not self.usual or not len(starts):
+            return np.zeros(len(starts), bool)
+        total = np.concatenate([[0], np.cumsum(latin_letters(data))])
+        begin = starts + (data[starts] == 0x20)
+        return (total[ends] - total[begin] == ends - begin) & (ends > begin) & (ends - starts <= LONGEST_WORD)
+
+    def merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        size = ends - starts
+        if not len(size):
+            return np.zeros(0, np.int32), size
+        before = np.cumsum(size) - size
+        of = np.repeat(np.arange(len(size)), size)
+        symbol = self.first[data[np.arange(len(of)) + np.repeat(starts - before, size)]]
+        done = []
+        while len(of):
+            rank = np.full(len(of), np.inf, np.float32)  # of each symbol with the next one; exact for whole numbers this small
+            inside = np.flatnonzero(of[1:] == of[:-1])
+            rank[inside] = self.rank.get(self._key(symbol[inside], symbol[inside + 1]), np.inf)
+            begins = np.flatnonzero(np.concatenate([[True], of[1:] != of[:-1]]))
+            long = np.diff(np.append(begins, len(of)))
+            best = np.repeat(np.minimum.reduceat(rank, begins), long)
+            over = np.isinf(best)
+            done.append((of[over], symbol[over]))
+            join = (rank == best) & ~over
+            follows = np.flatnonzero(join[1:] & join[:-1]) + 1
+            for i in follows.tolist():  # the same letter three times or more: pairs cannot overlap
+                join[i] = join[i] and not join[i - 1]
+            at = np.flatnonzero(join)
+            symbol[at] = self.merged[rank[at].astype(np.int64)]
+            keep = ~over
+            keep[at + 1] = False
+            of, symbol = of[keep], symbol[keep]
+        of, symbol = (np.concatenate(x) for x in zip(*done))
+        return symbol[np.argsort(of, kind="stable")], np.bincount(of, minlength=len(size))
+
+
 class LexiconEncoder:
     """Encodes texts with a mapped lexicon and the tokenizer it was made for."""
 
@@ -193,6 +280,7 @@ class LexiconEncoder:
         self.tokenizer = plain_tokenizer(definition)
         self.cutter = WordCutter(definition)
         self.words = Transducer(lexicon)
+        self.merges = Merges(definition, self.cutter.cuts)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of whole documents in a row and their offsets, by slices."""
@@ -205,10 +293,14 @@ class LexiconEncoder:
             if len(new):
                 _, once, same = np.unique(run_hashes(s.data, starts[new], ends[new]), return_index=True, return_inverse=True)
                 raw = s.data.tobytes()
-                merged = merge_words(self.tokenizer, [raw[starts[i]:ends[i]] for i in new[once].tolist()])
-                number[new] = len(first) - 1 + same
-                first = np.concatenate([first, first[-1] + np.cumsum([len(x) for x in merged])])
-                pool = np.concatenate([pool, np.array([i for x in merged for i in x], np.int32)])
+                plain = self.merges.takes(s.data, starts[new[once]], ends[new[once]])
+                place = np.empty(len(once), np.int64)  # merged words come first, those of the tokenizer after them
+                place[np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])] = np.arange(len(once))
+                ids, size = self.merges.merge(s.data, starts[new[once[plain]]], ends[new[once[plain]]])
+                rest = merge_words(self.tokenizer, [raw[starts[i]:ends[i]] for i in new[once[~plain]].tolist()])
+                number[new] = len(first) - 1 + place[same]
+                first = np.concatenate([first, first[-1] + np.cumsum([*size.tolist(), *(len(x) for x in rest)]).astype(np.int64)])
+                pool = np.concatenate([pool, ids, np.array([i for x in rest for i in x], np.int32)])
             ids, total = gather(pool, first, number)
             yield ids, total[np.searchsorted(starts, s.offsets)]
 
@@ -274,15 +366,19 @@ def encode_texts(docs: DataFrame, definition: str, lexicon: str, keep: Sequence[
     return docs.select(F.col(text).cast("string").alias("_text"), *keep).mapInArrow(run, schema)
 
 
+def byte_characters() -> dict[str, int]:
+    """The visible character by which a byte-level vocabulary writes each byte."""
+    visible = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 def token_bytes(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all tokens in a row and their offsets, with an empty token
     at the end that stands for ids without one.  A byte-level vocabulary writes each byte as a visible character; tokens with any other
     character stand for themselves."""
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    visible = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE]
-    hidden = [b for b in range(256) if b not in set(visible)]
-    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    assert set(byte_of) == set(pre_tokenizers.ByteLevel.alphabet())
+    byte_of = byte_characters()
     each = [b""] * (max(vocabulary.values(), default=-1) + 2)
     for token, i in vocabulary.items():
         each[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()

@@ -58,6 +58,22 @@ def test_no_documents(docs, definition):
     assert lexicon.encode_texts(none, definition, lexicon.fit_lexicon(none, definition), ["doc_id"]).count() == 0
 
 
+def test_merges_equal_the_tokenizer(definition):
+    """Made-up words without a lexicon, some with one letter many times over."""
+    r = random.Random(7)
+    plain = lexicon.plain_tokenizer(definition)
+    words = ["".join(r.choices("abcdefé×", k=r.randint(1, 12))) for _ in range(500)] + ["aaaaa", "ababababab", "ffff", "abcdabcd"]
+    encoder = lexicon.LexiconEncoder(definition, lexicon.compile_words([], []))
+    ids, ends = next(encoder.encode(pa.array([" ".join(words), *words])))
+    want = [plain.encode(t, add_special_tokens=False).ids for t in [" ".join(words), *words]]
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == want
+    s = next(lexicon.text_slices(pa.array(["abé ab× ab'a éé,×- é"])))
+    at = encoder.cutter.starts(s)
+    assert [s.data[i:j].tobytes().decode() for i, j in zip(at[:-1], at[1:])] == ["abé", " ab×", " ab", "'a", " éé", ",×-", " é"]
+    assert encoder.merges.takes(s.data, at[:-1], at[1:]).tolist() == [True, False, True, False, True, False, True]
+
+
+
 def test_transducer_is_minimal_and_finds_its_words_only():
     r = random.Random(1)
     words = sorted({"".join(r.choices("abc", k=r.randint(1, 6))).encode() for _ in range(400)})
