@@ -222,24 +222,26 @@ def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFr
     many a set can have that shares this one first (``after``), how many there
     are from this one on (``left``), and where the set's list ends (``end``)."""
     groups = stored(rows.where("n > 0").groupBy("n", "start").agg(
-        F.min("row").alias("group"), F.any_value("end").alias("end"),
+        F.min("row").alias("group"), F.any_value("end").alias("end"), F.min_by("row", "one").alias("least"), F.max_by("row", "one").alias("most"),
         F.when(F.min("one") == F.max("one"), 1).otherwise(2).alias("members")), "groups")
     often = lambda index, of: index.groupBy(of).agg(F.sum("members").alias("times")).where("times > 1").select(of)
     # One row of each group gives its list, which is read where it was written.
-    # The filters let some other rows through; these go in the join with the groups.
-    one, more = (rows.sparkSession.sparkContext.broadcast(key_filter(g, F.xxhash64("group"))) for g in (groups, groups.where("members > 1")))
+    # Of groups with several sets two are counted, so that these find each other.
+    # The filter lets some other rows through; these go in the join with the groups.
+    broadcast = rows.sparkSession.sparkContext.broadcast
+    counted = groups.select(F.explode(F.when(F.col("members") > 1, F.array("group", "least", "most")).otherwise(F.array("group"))).alias("row"))
+    one = broadcast(key_filter(counted, F.xxhash64("row")))
     lists = rows.select("row", "n", "rarest", F.xxhash64("row"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             b = b.filter(pa.array(may_contain(one.value, b.column(3).to_numpy().view(np.uint64))))
-            members = 1 + may_contain(more.value, b.column(3).to_numpy().view(np.uint64)).astype(np.int32)
-            part = (b.column(2).flatten().to_numpy().view(np.uint64) >> SHORT).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.repeat(members, b.column(2).value_lengths().to_numpy()))], ["short", "members"])
+            short = (b.column(2).flatten().to_numpy().view(np.uint64) >> SHORT).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(short)], ["short"])
 
     # Counted by a part of their bits: a chance match only keeps an element for the exact count below.
-    shared = stored(often(lists.mapInArrow(count, "short long, members int"), "short"), "shared")
-    keys = rows.sparkSession.sparkContext.broadcast(key_filter(shared, F.col("short")))
+    shared = stored(often(lists.mapInArrow(count, "short long").withColumn("members", F.lit(1)), "short"), "shared")
+    keys = broadcast(key_filter(shared, F.col("short")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -266,7 +268,10 @@ def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFr
     members = classes.select("node", "n", "start").join(groups.select("n", "start", "group", "end"), ["n", "start"]).select("group", "node", "end")
     earlier = F.row_number().over(Window.partitionBy("group").orderBy("place")) - 1  # a text's own elements
     index = index.withColumns({"after": F.col("common") - earlier, "left": F.col("n") - F.col("place")}).where(100 * F.col("place") < (100 - percent) * F.col("n") + 100)
-    return stored(index.join(members, "group").select("element", "node", "n", "common", "after", "left", "end"), "index")
+    index = stored(index.join(members, "group").select("element", "node", "n", "common", "after", "left", "end"), "index")
+    one.destroy()
+    keys.destroy()
+    return index
 
 
 def class_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
@@ -284,7 +289,9 @@ def class_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
 
     found = docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(run, "least long, n long, one long, elements array<long>")
     # Repeated rows have the same set.
-    return stored(found.join(classes, ["least", "n", "one"]).select("node", "n", "elements").dropDuplicates(["node"]), "sets")
+    sets = stored(found.join(classes, ["least", "n", "one"]).select("node", "n", "elements").dropDuplicates(["node"]), "sets")
+    keys.destroy()
+    return sets
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
