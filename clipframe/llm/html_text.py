@@ -3,12 +3,15 @@
 A small tree builder adds the tags that HTML lets authors leave out, rules on
 visibility drop what a browser does not show, and a renderer writes the rest:
 blocks on lines of their own, list items with marks and indents, and table
-cells in aligned columns.
+cells in aligned columns.  Every visible word is kept, and the text of a very
+long page grows with the page: columns, indents and nested tables are laid out
+up to fixed sizes, and what goes beyond them follows plainly.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -44,7 +47,13 @@ P_ENDS = (BLOCK | SPACED) - {"html", "body", "tr", "tbody", "thead", "tfoot", "o
 _NAME, _VALUE = r"[^\s/>][^\s/>=]*+", r"""\s*+=\s*+(%s"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)"""
 _TAG = re.compile(rf"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_NAME}(?:{_VALUE % '?:'})?+)*+)>?)", re.S)
 _ATTRIBUTE = re.compile(f"({_NAME})(?:{_VALUE % ''})?+")
-_NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+
+COLUMN = 80  # characters after which a table cell goes on in a new line, unless it is its row's last
+LINE = 240  # the furthest that a cell is moved to the right to stand in its column
+INDENT = 10  # levels of lists, and of tables in tables, that are laid out
+SPANS = 200  # columns in which cells that reach into later rows keep their place
 
 
 def attributes(raw: str) -> dict[str, str]:
@@ -55,18 +64,20 @@ def tree_events(html: str) -> Iterator[tuple[str, str, dict]]:
     """Walk the page's tree: ("open", tag, attributes), ("text", text, {}) and
     ("close", tag, {}), each opened element closed in its turn."""
     stack: list[str] = []
+    places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag's open elements in the stack
+
+    def push(tag: str) -> None:
+        places[tag].append(len(stack))
+        stack.append(tag)
 
     def close(down_to: int) -> Iterator[tuple[str, str, dict]]:
         while len(stack) > down_to:
+            places[stack[-1]].pop()
             yield "close", stack.pop(), {}
 
     def last(tags: set[str], within: set[str]) -> int | None:
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i] in tags:
-                return i
-            if stack[i] in within:
-                return None
-        return None
+        at, end = (max((places[t][-1] for t in of if places.get(t)), default=-1) for of in (tags, within))
+        return at if at > end else None
 
     at = 0
     while at < len(html):
@@ -97,14 +108,14 @@ def tree_events(html: str) -> Iterator[tuple[str, str, dict]]:
                 yield from close(i)
         for parent, child in (("table", "tbody"), ("tbody", "tr")):  # implied rows
             if stack and stack[-1] == parent and tag in {"tr", "td", "th"} and (child == "tbody" or tag != "tr"):
-                stack.append(child)
+                push(child)
                 yield "open", child, {}
         found = attributes(m[3])
         yield "open", tag, found
         if tag in VOID:
             yield "close", tag, {}
             continue
-        stack.append(tag)
+        push(tag)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.I).search(html, at)
             yield "text", unescape(html[at:end.start() if end else len(html)]) if tag in ("title", "textarea") else "", {}
@@ -147,21 +158,82 @@ class Page:
         return "".join(self.parts)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Rows of cells in columns as wide as their widest line."""
-    cells = [[c.split("\n") for c in row] for row in rows if any(row)]
-    widths = [max((len(line) for row in cells if i < len(row) for line in row[i]), default=0) for i in range(max(map(len, cells), default=0))]
-    lines = []
-    for row in cells:
-        for k in range(max(map(len, row))):
-            lines.append("  ".join((c[k] if k < len(c) else "").ljust(w) for c, w in zip(row, widths)).rstrip())
-    return "\n".join(lines)
+def wrapped(line: str, width: int = COLUMN) -> Iterator[str]:
+    """``line`` cut at spaces into parts of up to ``width`` characters; longer
+    words stay whole."""
+    at = 0
+    while len(line) - at > width:
+        cut = line.rfind(" ", at, at + width + 1)
+        if cut < 0 and (cut := line.find(" ", at + width)) < 0:
+            break
+        if part := line[at:cut].rstrip():
+            yield part
+        at = cut + 1
+    yield line[at:]
+
+
+class Table:
+    """The cells of a table, each with the column it starts in."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[tuple[int, str]]] = []
+        self.free: list[int] = []  # by column, the first row below the cells that reach down there
+        self.start = self.next = 0
+
+    def open_row(self) -> None:
+        self.rows.append([])
+        self.next = 0
+
+    def open_cell(self, found: dict) -> None:
+        self.rows or self.open_row()
+        row = len(self.rows) - 1
+        while self.next < len(self.free) and self.free[self.next] > row:
+            self.next += 1
+        span = lambda name: int(x) if re.fullmatch("[0-9]{1,5}", x := found.get(name, "1")) else 1
+        self.start = self.next
+        self.next += min(max(span("colspan"), 1), 100)
+        if (down := span("rowspan") or 1 << 16) > 1:  # 0 stands for all rows that follow
+            end = min(self.next, SPANS)
+            self.free += [0] * (end - len(self.free))
+            self.free[self.start:end] = [row + down] * max(0, end - self.start)
+
+    def close_cell(self, text: str) -> None:
+        if text:
+            self.rows[-1].append((self.start, text))
+
+    def text(self) -> str:
+        """Rows of cells in columns as wide as their widest line."""
+        rows = [[(at, [part for line in text.split("\n") for part in wrapped(line)] if i < len(row) - 1 else text.split("\n"))
+                 for i, (at, text) in enumerate(row)] for row in self.rows if row]
+        widths: dict[int, int] = {}
+        for row in rows:
+            for at, cell in row:
+                widths[at] = max(widths.get(at, 0), min(max(map(len, cell)), COLUMN))
+        left, end, before = {}, 0, 0
+        for at in sorted(widths):
+            end += 2 * (at - before)
+            left[at] = min(end, LINE)
+            end, before = end + widths[at], at
+        out = []
+        for row in rows:
+            lines = [[] for _ in range(max(len(cell) for _, cell in row))]
+            sizes = [0] * len(lines)
+            for at, cell in row:
+                for i, part in enumerate(cell):
+                    if part:
+                        gap = max(left[at] - sizes[i], 2 if lines[i] else 0)
+                        lines[i] += [" " * gap, part]
+                        sizes[i] += gap + len(part)
+            out += ["".join(line).rstrip() for line in lines]
+        return "\n".join(out)
 
 
 def visible_text(html: str) -> str:
     """All text that a page shows without scripts, laid out in plain text."""
     pages, tables, lists = [Page()], [], []
+    deeper = 0  # open tables beyond those that are laid out
     hidden: list[str] = []  # open elements from the first hidden one on
+    unseen: list[tuple[int, bool]] = []  # depth of elements that set their visibility, and whether they are invisible
     kept = 0  # depth of preformatted elements
     fresh = False  # directly after the opening tag of one
     closed: list[int] = []  # open but closed <details>, by depth
@@ -175,34 +247,42 @@ def visible_text(html: str) -> str:
                     or name == "input" or _NOT_SHOWN.search(found.get("style", ""))):
                 hidden.append(name)
                 continue
+            if states := _VISIBILITY.findall(found.get("style", "")):
+                unseen.append((depth, states[-1].lower() != "visible"))
             if name == "details" and "open" not in found:
                 closed.append(depth)
             if name == "br":
-                pages[-1].breaks += bool(pages[-1].parts)
-                pages[-1].space = False
+                if not (unseen and unseen[-1][1]):
+                    pages[-1].breaks += bool(pages[-1].parts)
+                    pages[-1].space = False
             elif name == "table":
                 pages[-1].block(2)
-                tables.append([])
-            elif name == "tr" and tables:
-                tables[-1].append([])
+                if len(tables) < INDENT and not deeper:
+                    tables.append(Table())
+                else:
+                    deeper += 1
+            elif name == "tr" and tables and not deeper:
+                tables[-1].open_row()
+            elif name in ("td", "th") and deeper:
+                pages[-1].flow(" ")
             elif name in ("td", "th") and tables:
                 pages.append(Page())
-                tables[-1] or tables[-1].append([])
-                span = found.get("colspan", "1")
-                tables[-1][-1].append(min(int(span), 100) if span.isdecimal() and span.isascii() else 1)
+                tables[-1].open_cell(found)
             elif name in BLOCK or name in SPACED:
                 pages[-1].block(2 if name in SPACED and not (name in ("ul", "ol", "menu") and lists) else 1)
+                if name in ("tbody", "thead", "tfoot") and tables and not deeper:
+                    tables[-1].free.clear()  # cells reach down within their own part of the table
             if name in ("ul", "ol", "menu"):
                 start = found.get("start", "1")
                 lists.append(int(start) if name == "ol" and re.fullmatch(r"-?[0-9]{1,9}", start) else 1 if name == "ol" else None)
             elif name == "li":
                 number = lists[-1] if lists else None
-                pages[-1].mark = "  " * max(0, len(lists) - 1) + ("- " if number is None else f"{number}. ")
+                pages[-1].mark = "  " * min(max(0, len(lists) - 1), INDENT) + ("- " if number is None else f"{number}. ")
                 if number is not None:
                     lists[-1] += 1
             kept += name == "pre"
         elif event == "text":
-            if hidden or closed and depth == closed[-1]:
+            if hidden or unseen and unseen[-1][1] or closed and depth == closed[-1]:
                 continue
             if kept and (len(tables) < len(pages) or not name.isspace()):  # white space between cells is not shown
                 text = name.replace("\r\n", "\n")
@@ -217,11 +297,15 @@ def visible_text(html: str) -> str:
                 continue
             if closed and depth < closed[-1]:
                 closed.pop()
-            if name in ("td", "th") and tables:
-                cell, span = pages.pop().text(), tables[-1][-1].pop()
-                tables[-1][-1] += [cell] + [""] * (max(span, 1) - 1)
+            if unseen and depth < unseen[-1][0]:
+                unseen.pop()
+            if name in ("td", "th") and tables and not deeper:
+                tables[-1].close_cell(pages.pop().text())
+            elif name == "table" and deeper:
+                deeper -= 1
+                pages[-1].block(2)
             elif name == "table" and tables:
-                if grid := aligned(tables.pop()):
+                if grid := tables.pop().text():
                     pages[-1].write(grid)
                 pages[-1].block(2)
             elif name in BLOCK or name in SPACED:

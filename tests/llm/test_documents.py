@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -340,6 +341,37 @@ def test_stray_quotes_hide_no_text(tag):
     assert "hidden" not in html_text.attributes("title=it'hidden")
 
 
+def test_cells_below_a_tall_cell_keep_their_column():
+    page = """<table><tr><th>kind<th>name<th>n<tr><td rowspan=2>fruit<td>apple<td>1<tr><td>pear<td>2<tr><td>nut<td colspan=2>none</table>"""
+    assert html_text.visible_text(page) == "kind   name   n\nfruit  apple  1\n       pear   2\nnut    none"
+
+
+def test_long_cells_wrap_and_keep_every_word():
+    """A made-up table with a long first cell, a long word and a long last cell."""
+    first, word, last = " ".join(f"w{i}" for i in range(60)), "x" * 200, "so on " * 40
+    text = html_text.visible_text(f"<table><tr><td>{first}<td>b<tr><td>{word}<td>c<tr><td>d<td>{last}</table>")
+    lines = text.split("\n")
+    assert sorted(text.split()) == sorted(f"{first} b {word} c d {last}".split())
+    assert lines[0].endswith("  b") and lines[0].index("  b") <= 80 and lines[-1] == "d".ljust(82) + last.strip()
+
+
+def test_text_made_visible_again_is_shown():
+    page = """<div style="visibility: hidden">a<p style="visibility:visible">b <i style="Visibility: Collapse">c</i>d</p>e</div>f
+      <div style="display:none">g<b style="visibility: visible">h</b></div>"""
+    assert html_text.visible_text(page) == "b d\n\nf"
+
+
+@pytest.mark.parametrize("page", [
+    "<b>x" * 100_000 + "</i></b>" * 60_000, "<table>" + "<tr><td>x<td>y" * 60_000 + "<tr><td>" + "z" * 70_000 + "<td>y</table>",
+    "<table><tr>" + "<td rowspan=9999>a" * 5_000 + "<tr><td>b" * 50_000, "<ul><li>x" * 100_000, "<table><td>x" * 80_000,
+    "<table><tr>" + "<td>x" * 100_000 + "<td>" + "y<br>" * 50_000 + "</table>"], ids=["open tags", "long cell", "tall cells", "lists", "tables", "wide row"])
+def test_odd_pages_of_a_megabyte_take_seconds(page):
+    """Made-up pages that a careless layout would blow up."""
+    began = time.process_time()
+    text = html_text.visible_text(page)
+    assert time.process_time() - began < 20 and len(text) < 30 * len(page)
+
+
 def test_preformatted_text_keeps_its_lines():
     for page, text in [
         ("<pre><span>a</span>\n<span>b</span></pre>", "a\nb"),
