@@ -95,33 +95,16 @@ def dual_coordinate_descent(rows: list[np.ndarray], values: list[np.ndarray], y:
     return w, bias
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, at_most: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Train on the documents that ``labels(doc_id, quality)`` marks, on at
-    most about ``at_most`` of them, drawn by the hash of their id.  Spark turns
-    them into n-gram numbers; the bounded sample is then fitted at once.  A
-    quarter of each class sets the curve from margin to probability.  Without
-    labels nothing speaks against a text, and all are good."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            grams = pa.array([x.astype(np.int32) for x in indicators(b.column(2))], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), grams], ["order", "label", "grams"])
-
-    order = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(1 << 60))
-    sample = (frames.labelled_sample(docs, labels, "quality", at_most)
-              .select(order.alias("order"), "label", "text").mapInArrow(run, "order long, label int, grams array<int>").toArrow())
-    grams = sample.column("grams").combine_chunks()
-    flat, ends = grams.values.to_numpy(), grams.offsets.to_numpy()
-    rows = [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
-    good = sample.column("label").to_numpy() == 1
+def fit_sample(drawn: np.ndarray, good: np.ndarray, rows: list[np.ndarray]) -> QualityModel:
+    """Fit the model to n-gram numbers (``rows``) of good and other texts.  The
+    texts drawn first set the curve from margin to probability."""
     if good.all() or not good.any():  # one class is absent: every text is like the only one
         return QualityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0, -5.0 if len(good) and not good.any() else 5.0)
-    drawn = sample.column("order").to_numpy()
     cuts = split_for_curve(drawn, good.astype(int))
     last = drawn <= np.where(good, cuts[1][0], cuts[0][0])
     trains = drawn > np.where(good, cuts[1][1], cuts[0][1])
     # Repeated rows differ in length only by their sets, so the order of rows is set by content.
-    order = np.lexsort([[int(x.sum()) for x in rows], [len(x) for x in rows]]) if rows else []
-    fit = [i for i in order if trains[i]]
+    fit = [i for i in np.lexsort([[int(x.sum()) for x in rows], [len(x) for x in rows]]) if trains[i]]
     ratios = log_count_ratios([rows[i] for i in fit], good[fit])
     values = [ratios[rows[i]] / np.sqrt(len(rows[i]) or 1) for i in fit]
     weights, bias = dual_coordinate_descent([rows[i] for i in fit], values, np.where(good[fit], 1, -1), 1 << BITS)
@@ -131,6 +114,38 @@ def fit_quality(docs: DataFrame, labels: DataFrame, at_most: int = TRAINING_DOCU
     return model
 
 
+def fit_quality(docs: DataFrame, labels: DataFrame, at_most: int = TRAINING_DOCUMENTS) -> QualityModel:
+    """Train on the documents that ``labels(doc_id, quality)`` marks, on at
+    most about ``at_most`` of them, drawn by the hash of their id.  Spark turns
+    them into n-gram numbers; one task then fits the bounded sample, and only
+    the model reaches the driver.  A quarter of each class sets the curve from
+    margin to probability.  Without labels nothing speaks against a text, and
+    all are good."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            grams = pa.array([x.astype(np.int32) for x in indicators(b.column(2))], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), grams], ["order", "label", "grams"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn, good, rows = [], [], []
+        for b in batches:
+            drawn.append(b.column(0).to_numpy())
+            good.append(b.column(1).to_numpy() == 1)
+            flat, ends = b.column(2).flatten().to_numpy(), np.cumsum(b.column(2).value_lengths().to_numpy())
+            rows += np.split(flat, ends[:-1]) if len(ends) else []
+        if rows:
+            model = fit_sample(np.concatenate(drawn), np.concatenate(good), rows)
+            yield pa.RecordBatch.from_pylist([vars(model) | {"weights": model.weights.tobytes()}])
+
+    order = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(1 << 60))
+    sample = (frames.labelled_sample(docs, labels, "quality", at_most)
+              .select(order.alias("order"), "label", "text").mapInArrow(number, "order long, label int, grams array<int>"))
+    found = sample.repartition(1).mapInArrow(fit, "weights binary, bias double, slope double, intercept double").first()
+    if found is None:
+        return fit_sample(np.zeros(0), np.zeros(0, bool), [])
+    return QualityModel(np.frombuffer(found.weights, np.float32), found.bias, found.slope, found.intercept)
+
+
 def score_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: str = "text") -> DataFrame:
     """Columns ``keep`` and ``score``, the probability of good quality.  A null
     text counts as empty, and an empty text gets the score of the bias."""
