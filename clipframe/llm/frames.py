@@ -61,6 +61,14 @@ def map_texts(
     return df.select(F.col(text).cast("string").alias("_text"), *(F.col(c) for c in keep)).mapInArrow(run, schema)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of up to ``rows`` rows, so that arrays many times
+    the size of their input stay small."""
+    for b in batches:
+        for at in range(0, b.num_rows, rows):
+            yield b.slice(at, rows)
+
+
 def keep_where(df: DataFrame, text: str, make: Callable[[], Callable[[pa.Array], pa.Array]]) -> DataFrame:
     """The rows of ``df`` for whose text the function that ``make`` returns is
     true; all columns stay as they are."""

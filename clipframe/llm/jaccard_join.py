@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clipframe.llm.components import connected_components
-from clipframe.llm.frames import stored
+from clipframe.llm.frames import small_batches, stored
 from clipframe.llm.hash_filter import key_filter, may_contain
 from clipframe.llm.words import LOWER, NOT_SPACE, mix, ngram_hashes, run_hashes, runs, text_slices
 
@@ -106,7 +106,7 @@ def signatures(docs: DataFrame, loads: np.ndarray, words: int = WORDS, percent:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         down, low = np.uint64(64 - LOAD_BITS), np.uint64((1 << 64 - LOAD_BITS) - 1)
-        for b in batches:
+        for b in small_batches(batches):
             n, one, two, start, end, rarest = [], [], [], [], [], []
             for x in shingle_sets(b.column(1), words):
                 h = mix(x)
@@ -234,7 +234,7 @@ def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFr
     lists = rows.select("row", "n", "rarest", F.xxhash64("row"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_batches(batches):
             b = b.filter(pa.array(may_contain(one.value, b.column(3).to_numpy().view(np.uint64))))
             short = (b.column(2).flatten().to_numpy().view(np.uint64) >> SHORT).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(short)], ["short"])
@@ -244,7 +244,7 @@ def shared_elements(rows: DataFrame, classes: DataFrame, percent: int) -> DataFr
     keys = broadcast(key_filter(shared, F.col("short")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_batches(batches):
             b = b.filter(pa.array(may_contain(one.value, b.column(3).to_numpy().view(np.uint64))))
             elements, ends = b.column(2).flatten().to_numpy(), b.column(2).value_lengths().to_numpy()
             of = np.repeat(np.arange(len(ends)), ends)
@@ -280,7 +280,7 @@ def class_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     keys = docs.sparkSession.sparkContext.broadcast(key_filter(classes, F.xxhash64("least")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small_batches(batches):
             b = b.filter(pa.array(may_contain(keys.value, b.column(2).to_numpy().view(np.uint64))))
             sets = list(shingle_sets(b.column(1), words))
             yield pa.RecordBatch.from_arrays(

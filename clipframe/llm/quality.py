@@ -71,17 +71,19 @@ def log_count_ratios(rows: list[np.ndarray], good: np.ndarray, bits: int = BITS,
     return np.log(counts[1] / counts[0])
 
 
-def dual_coordinate_descent(rows: list[np.ndarray], values: list[np.ndarray], y: np.ndarray, size: int,
+def dual_coordinate_descent(rows: list[np.ndarray], ratios: np.ndarray, y: np.ndarray,
                             cost: float = 1.0, passes: int = 12, seed: int = 7) -> tuple[np.ndarray, float]:
-    """Weights and bias of the linear hinge-loss model for labels -1 and 1."""
-    w, bias = np.zeros(size), 0.0
+    """Weights and bias of the linear hinge-loss model for labels -1 and 1.  A
+    row's features are the ``ratios`` of its n-grams, over the root of their number."""
+    features = lambda x: ratios[x] / np.sqrt(len(x) or 1)
+    w, bias = np.zeros(len(ratios)), 0.0
     alpha = np.zeros(len(rows))
-    norms = np.array([v @ v + 1 for v in values])
+    norms = np.array([v @ v + 1 for v in map(features, rows)])
     order = np.random.default_rng(seed)
     for _ in range(passes):
         moved = 0.0
         for i in order.permutation(len(rows)):
-            x, v = rows[i], values[i]
+            x, v = rows[i], features(rows[i])
             slope = y[i] * (w[x] @ v + bias) - 1
             new = min(max(alpha[i] - slope / norms[i], 0.0), cost)
             step = (new - alpha[i]) * y[i]
@@ -106,8 +108,7 @@ def fit_sample(drawn: np.ndarray, good: np.ndarray, rows: list[np.ndarray]) -> Q
     # Repeated rows differ in length only by their sets, so the order of rows is set by content.
     fit = [i for i in np.lexsort([[int(x.sum()) for x in rows], [len(x) for x in rows]]) if trains[i]]
     ratios = log_count_ratios([rows[i] for i in fit], good[fit])
-    values = [ratios[rows[i]] / np.sqrt(len(rows[i]) or 1) for i in fit]
-    weights, bias = dual_coordinate_descent([rows[i] for i in fit], values, np.where(good[fit], 1, -1), 1 << BITS)
+    weights, bias = dual_coordinate_descent([rows[i] for i in fit], ratios, np.where(good[fit], 1, -1))
     model = QualityModel((weights * ratios).astype(np.float32), bias)
     margins = np.array([model.weights[x].sum() / np.sqrt(len(x) or 1) + bias for x, z in zip(rows, last) if z])
     model.slope, model.intercept = fit_sigmoid(margins, good[last].astype(float))
