@@ -143,31 +143,33 @@ class CellIndex:
                           (F.get("u", 0) - F.get("cu", 0)) ** 2))
         assigned = assigned.checkpoint()
         with_d = assigned.join(F.broadcast(cent), "cell").withColumn("d", dist)
-        radii = {r["cell"]: r["r"] for r in with_d.groupBy("cell").agg(F.max("d").alias("r")).collect()}
-        self.radii = np.array([radii.get(i, 0.0) for i in range(len(self.centroids))])
+        found = {r["cell"]: (r["r"], r["n"]) for r in with_d.groupBy("cell").agg(F.max("d").alias("r"), F.count("*").alias("n")).collect()}
+        self.radii = np.array([found.get(i, (0.0, 0))[0] for i in range(len(self.centroids))])
+        self.sizes = np.array([found.get(i, (0.0, 0))[1] for i in range(len(self.centroids))])
         self.items = assigned
 
-    def cell_bounds(self, queries: DataFrame, probes: int | None, floor_col: str | None = None) -> DataFrame:
-        """(qid, cell, ub) for each query's ``probes`` best cells, or, with
-        ``floor_col``, for every cell whose bound reaches that column."""
+    def cell_bounds(self, queries: DataFrame, probes: int | None, floor_col: str | None = None, least: int = 0) -> DataFrame:
+        """(qid, cell, ub) for each query's ``probes`` best cells, and as many
+        more as it takes to hold ``least`` items, or, with ``floor_col``, for
+        every cell whose bound reaches that column."""
         spark = queries.sparkSession
-        bc = spark.sparkContext.broadcast((self.centroids, self.radii))
+        bc = spark.sparkContext.broadcast((self.centroids, self.radii, self.sizes))
         schema = "qid string, cell int, ub double"
 
         def emit(batches):
-            cents, radii = bc.value
+            cents, radii, sizes = bc.value
             for pdf in batches:
                 if pdf.empty:
                     continue
                 q = np.stack(pdf["u"].to_numpy())
-                dist = np.sqrt(np.maximum(((q[:, None, :] - cents[None, :, :]) ** 2).sum(-1), 0.0))
+                dist = np.sqrt(np.maximum((q * q).sum(1)[:, None] + (cents * cents).sum(1) - 2 * q @ cents.T, 0.0))
                 gap = np.maximum(dist - radii[None, :], 0.0)
                 ub = 1.0 - gap * gap / 2.0
                 if floor_col is None:
-                    p = min(probes, ub.shape[1])
-                    idx = np.argsort(-ub, axis=1)[:, :p]
-                    rows = np.repeat(np.arange(len(pdf)), p)
-                    cells = idx.reshape(-1)
+                    best = np.argsort(-ub, axis=1)
+                    before = np.cumsum(sizes[best], axis=1) - sizes[best]
+                    rows, at = np.nonzero((np.arange(len(sizes)) < probes) | (before < least))
+                    cells = best[rows, at]
                 else:
                     floor = pdf[floor_col].to_numpy()[:, None] - 1e-9
                     rows, cells = np.nonzero(ub >= floor)
@@ -211,7 +213,7 @@ def cosine_top_k(queries: DataFrame, items: DataFrame, k: int, width: int = WIDT
     # below; reliable checkpoints keep the bound computation and the score
     # join from being recomputed (and cut their lineage).
     ensure_checkpoint_dir(queries.sparkSession)
-    probed = index.cell_bounds(queries, p).checkpoint()
+    probed = index.cell_bounds(queries, p, least=k + exclude_self).checkpoint()
     first = keep(index.scores(probed, queries))
     order = [F.col("score").desc(), F.col("id").asc()]
     if not exact:

@@ -52,6 +52,12 @@ def test_approximate_neighbours_recall(spark, videos):
     assert sum(recalls) / len(recalls) >= 0.9
 
 
+def test_approximate_search_finds_k_in_a_small_catalogue(spark, videos):
+    few = videos.join(vec.ok_vectors(videos).where("norm > 0").select("videoid").orderBy("videoid").limit(25), "videoid").checkpoint()
+    found = Counter(r["videoid"] for r in vec.similar_videos(few, 10, exact=False).collect())
+    assert len(found) == 25 and set(found.values()) == {10}
+
+
 def test_exact_neighbours_with_duplicates_and_zero_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))
