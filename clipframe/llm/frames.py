@@ -61,6 +61,15 @@ def map_texts(
     return df.select(F.col(text).cast("string").alias("_text"), *(F.col(c) for c in keep)).mapInArrow(run, schema)
 
 
+def use_small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let Spark hand texts to Python workers in batches of up to ``rows`` rows.
+
+    Whole documents are long rows: in batches of Spark's usual size they take
+    hundreds of megabytes in each executor, in the workers and outside the heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
     """The batches in parts of up to ``rows`` rows, so that arrays many times
     the size of their input stay small."""

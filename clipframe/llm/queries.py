@@ -83,6 +83,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that links of at least 90 % common three-word
     shingles hold together."""
+    frames.use_small_batches(spark)
     return link_near_duplicates(frames.read_documents(spark, tables_dir))
 
 

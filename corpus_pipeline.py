@@ -21,16 +21,19 @@ from clipframe.llm.toxicity import drop_toxic, fit_toxicity
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on ``labels``, accepts."""
+    frames.use_small_batches(spark)
     return keep_good(docs, fit_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity models, trained on ``labels``, let pass."""
+    frames.use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    frames.use_small_batches(spark)
     return keep_one_of_each(docs)
 
 
@@ -41,6 +44,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each piece of each document stands in the packed sequences."""
+    frames.use_small_batches(spark)
     return pack_documents(docs, tokenizer_definition())
 
 
