@@ -216,3 +216,28 @@ def test_semantic_search_uses_the_same_encoder(spark, videos):
     enc = vec.HashingEncoder(16)
     got = vec.semantic_search(videos, "replica data", enc, 5).collect()
     assert len(got) == 5 and got[0]["score"] >= got[-1]["score"]
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_products_are_screened_inside_the_tasks(exact):
+    rng = np.random.default_rng(5)
+    x, q = rng.normal(size=(3000, 8)) * rng.uniform(0.2, 3, (3000, 1)), rng.normal(size=(70, 8))
+    x[100:1100] = x[7]  # a thousand copies
+    ids, qids = rng.permutation(3000), np.arange(70) * 3
+    out = np.repeat(qids, 40), rng.integers(0, 3000, 70 * 40)
+    centres = x[:30]
+    cell = ((x[:, None] - centres) ** 2).sum(2).argmin(1)
+    radii = np.array([max([np.linalg.norm(v - centres[c]) for v in x[cell == c]], default=0) for c in range(30)])
+    parts = list(vec.best_products(qids, q, ids, x, cell, out, centres, radii, np.bincount(cell, minlength=30),
+                                   np.linalg.norm(x, axis=1).max(), 5, 2 if exact else 30, exact, rows=32))
+    got = {}
+    for a, b, s in parts:
+        for i, j, p in zip(a.tolist(), b.tolist(), s.tolist()):
+            got.setdefault(i, []).append((j, p))
+    barred = set(zip(*(v.tolist() for v in out)))
+    for i, v in zip(qids.tolist(), q):
+        score = v[0] * x[:, 0]
+        for d in range(1, 8):
+            score = score + v[d] * x[:, d]
+        want = sorted(((int(j), float(s)) for j, s in zip(ids, score) if (i, int(j)) not in barred), key=lambda p: (-p[1], p[0]))
+        assert got[i] == want[:5]
