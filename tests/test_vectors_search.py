@@ -241,3 +241,15 @@ def test_products_are_screened_inside_the_tasks(exact):
             score = score + v[d] * x[:, d]
         want = sorted(((int(j), float(s)) for j, s in zip(ids, score) if (i, int(j)) not in barred), key=lambda p: (-p[1], p[0]))
         assert got[i] == want[:5]
+
+
+def test_approximate_search_returns_as_many_rows_as_asked_from_several_parts(spark, videos, monkeypatch):
+    monkeypatch.setattr(vec, "ITEM_PART", 50)
+    monkeypatch.setattr(vec, "QUERY_PART", 40)
+    ids, unit = ok_matrix(videos)
+    found = Counter(r["videoid"] for r in vec.similar_videos(videos, 10, exact=False).collect())
+    assert set(found) == set(ids) and set(found.values()) == {10}
+    exact = exact_neighbours(ids, unit, 5)
+    for r in vec.similar_videos(videos, 5, exact=True).collect():
+        order, sims = exact[r["videoid"]]
+        assert r["score"] == pytest.approx(sims[order[r["rank"] - 1]], abs=1e-9)
