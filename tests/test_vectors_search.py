@@ -243,6 +243,19 @@ def test_products_are_screened_inside_the_tasks(exact):
         assert got[i] == want[:5]
 
 
+def test_recommendations_from_copies_the_user_has_partly_seen(spark):
+    # Made-up votes: the user has rated some copies of the nearest vector, and all of the next.
+    from pyspark.sql import functions as F
+
+    east, north = [1.0] + [0.0] * 15, [1.0, 0.5] + [0.0] * 14
+    rows = [(f"e{i:02d}", east) for i in range(20)] + [("n1", north), ("n2", north), ("w", [-1.0] + [0.0] * 15)]
+    videos = spark.createDataFrame(rows, "videoid string, content_features array<float>")
+    ratings = spark.createDataFrame([(v, "u", 5) for v in [f"e{i:02d}" for i in range(0, 18)] + ["n1", "n2"]],
+                                    "videoid string, userid string, rating int").withColumn("rating_date", F.current_timestamp())
+    got = vec.content_recs(ratings, videos, 3).orderBy("rank").collect()
+    assert [r["videoid"] for r in got] == ["e18", "e19", "w"]
+
+
 def test_approximate_search_returns_as_many_rows_as_asked_from_several_parts(spark, videos, monkeypatch):
     monkeypatch.setattr(vec, "ITEM_PART", 50)
     monkeypatch.setattr(vec, "QUERY_PART", 40)
