@@ -266,3 +266,19 @@ def test_approximate_search_returns_as_many_rows_as_asked_from_several_parts(spa
     for r in vec.similar_videos(videos, 5, exact=True).collect():
         order, sims = exact[r["videoid"]]
         assert r["score"] == pytest.approx(sims[order[r["rank"] - 1]], abs=1e-9)
+
+
+def test_best_sums_keep_only_each_querys_best():
+    from clipframe.operators.postings import best_of_part
+
+    rng = np.random.default_rng(6)
+    w = np.where(rng.random((12, 900)) < rng.uniform(0.01, 0.9, (12, 1)), rng.integers(1, 6, (12, 900)), 0).astype(float)
+    a = np.where(rng.random((50, 12)) < 0.4, rng.integers(1, 3, (50, 12)), 0).astype(float)
+    t, d = np.nonzero(w)
+    q, s = np.nonzero(a)
+    out = np.repeat(np.arange(50), 30), rng.integers(0, 900, 1500)
+    product = a @ w
+    product[out] = 0
+    got = {int(i): sorted(zip((-v).tolist(), j.tolist())) for i, j, v in best_of_part((q, s, a[q, s]), (t, d, w[t, d]), out, 7)}
+    for i, row in enumerate(product):
+        assert got.get(i, []) == sorted((-v, j) for j, v in enumerate(row.tolist()) if v > 0)[:7]
