@@ -268,6 +268,23 @@ def test_approximate_search_returns_as_many_rows_as_asked_from_several_parts(spa
         assert r["score"] == pytest.approx(sims[order[r["rank"] - 1]], abs=1e-9)
 
 
+@pytest.mark.parametrize("excluding", [False])
+def test_many_query_search_stores_no_copies_of_vectors(spark, monkeypatch, excluding):
+    monkeypatch.setattr(vec, "ITEM_PART", 100)
+    monkeypatch.setattr(vec, "QUERY_PART", 50)
+    x = np.random.default_rng(8).normal(size=(400, 4))
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, u array<double>")
+    barred = {(q, i) for q in range(120) for i in range(q % 7, 400, 7)} if excluding else set()
+    exclude = spark.createDataFrame(sorted(barred), "qid long, id long") if excluding else None
+    top = vec.top_products(items.filter("id < 120").withColumnRenamed("id", "qid"), items, 3, 4, exclude=exclude)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
+    got = {(r["qid"], r["rank"]): r["id"] for r in top.collect()}
+    for q in range(120):
+        want = sorted((i for i in range(400) if (q, i) not in barred), key=lambda i: -(x[q] @ x[i]))[:3]
+        assert [got[q, r] for r in (1, 2, 3)] == want
+
+
 def test_best_sums_keep_only_each_querys_best():
     from clipframe.operators.postings import best_of_part
 
