@@ -268,7 +268,7 @@ def test_approximate_search_returns_as_many_rows_as_asked_from_several_parts(spa
         assert r["score"] == pytest.approx(sims[order[r["rank"] - 1]], abs=1e-9)
 
 
-@pytest.mark.parametrize("excluding", [False])
+@pytest.mark.parametrize("excluding", [False, True])
 def test_many_query_search_stores_no_copies_of_vectors(spark, monkeypatch, excluding):
     monkeypatch.setattr(vec, "ITEM_PART", 100)
     monkeypatch.setattr(vec, "QUERY_PART", 50)
